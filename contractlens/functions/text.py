@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from contractlens.session import ship_package
+
 # The ASCII whitespace set: space, tab, LF, CR, vertical tab, form feed.
 # A no-break space is deliberately not in it.
 ASCII_WHITESPACE = r"[ \t\n\r\x0B\f]"
@@ -76,11 +78,13 @@ def name_key(name: Column | str) -> Column:
     pandas UDF; callers apply it after aggregating by the exact name, so it runs
     once per distinct spelling rather than once per row.
     """
+    ship_package()
     return _fold_upper(_col(name))
 
 
 def query_key(query: Column | str) -> Column:
     """Like :func:`name_key` but lower case, used to group search questions."""
+    ship_package()
     return _fold_lower(_col(query))
 
 

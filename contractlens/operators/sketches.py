@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.session import reliable_checkpoint
+from contractlens.session import reliable_checkpoint, ship_package
 
 
 def approx_value_quantiles(processed: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -79,6 +79,7 @@ def approx_heavy_hitters(raw: DataFrame, support: float = 0.01, error: float = 0
     excludes every agency below ``support - error``.
     """
     counters = int(math.ceil(2.0 / error))
+    ship_package(raw.sparkSession)
     summaries = raw.select("agency_name").mapInPandas(
         _misra_gries(counters), "agency_name string, count long, rows long"
     )

@@ -76,3 +76,33 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with Python UDFs pickle functions by reference to this package. On a
+    cluster where the package is not installed on the executors, a zip of it is
+    added with ``addPyFile``, Spark's standard way to ship Python code.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="contractlens-py-")
+    archive = os.path.join(folder, "contractlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("contractlens") / path.relative_to(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
