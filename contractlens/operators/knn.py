@@ -140,6 +140,7 @@ def knn_join(
     max_k: int = 10,
     query_block: int = 2048,
     item_block: int = 50_000,
+    per_key_blocks: DataFrame | None = None,
 ) -> DataFrame:
     """For each request, its nearest items: (req_id, rank, item_id, score).
 
@@ -151,6 +152,10 @@ def knn_join(
     (score rounded to 6 decimals) and ``item_id`` is the smallest id reaching
     it; the group column is returned too. Vectors must already be searchable
     (equal length within a match key, not all 0).
+
+    ``per_key_blocks`` (match columns plus ``_nb``) sets the number of vector
+    blocks per match key instead of one global number, so that a key holding
+    many vectors (a hot IVF cell) is split over as many tasks as it needs.
     """
     ship_package(requests.sparkSession)
     spark = requests.sparkSession
@@ -185,13 +190,22 @@ def knn_join(
     c_blocks = max(math.ceil(n_items / item_block), math.ceil(target / r_blocks))
     c_blocks = max(1, min(c_blocks, math.ceil(n_items / 64)))
 
+    if per_key_blocks is None:
+        n_blocks = F.lit(c_blocks)
+    else:
+        on = [c for c in per_key_blocks.columns if c != "_nb"]
+        reqs = reqs.join(per_key_blocks, on)
+        its = its.join(per_key_blocks, on)
+        n_blocks = F.col("_nb")
     # Block keys must have one type on both sides for the cogroup to pair them.
     reqs = reqs.withColumn("_rb", F.pmod(F.xxhash64(req_id), F.lit(r_blocks)).cast("int")).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))
+        "_cb", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
-    its = its.withColumn("_cb", F.pmod(F.xxhash64(item_id), F.lit(c_blocks)).cast("int")).withColumn(
+    its = its.withColumn("_cb", F.pmod(F.xxhash64(item_id), n_blocks.cast("long")).cast("int")).withColumn(
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1)))
     )
+    if per_key_blocks is not None:
+        reqs, its = reqs.drop("_nb"), its.drop("_nb")
     keys = [*match, "_rb", "_cb"]
     scorer = _block_scorer(req_id, req_vec, "_k", item_id, item_vec, group_col, max_k, exclude_self, out_cols)
     local = reqs.groupBy(*keys).cogroup(its.groupBy(*keys)).applyInPandas(scorer, schema)

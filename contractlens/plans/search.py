@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractlens.functions.text import clean_text, name_key
-from contractlens.operators import search, vector_quality
+from contractlens.operators import ivf, search, vector_quality
 from contractlens.operators.embedding import embed_hashing
 from contractlens.operators.knn import is_searchable, knn_join
 from contractlens.plans.indexing import chunk_shared_documents
-from contractlens.session import read_table
+from contractlens.session import read_table, work_path
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +185,65 @@ def validate_collection_vectors(spark: SparkSession, tables_dir: str) -> DataFra
 def duplicate_chunk_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of stored chunks sharing one exact vector."""
     return vector_quality.duplicate_vectors(_collection(spark, tables_dir))
+
+
+def reliable_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back (fixes its rows)."""
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _ivf_points(chunks: DataFrame, model: str) -> DataFrame:
+    return chunks.where(is_searchable("embedding") & (F.col("model") == F.lit(model)))
+
+
+def train_ivf_centroids(spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a") -> DataFrame:
+    """Cell centroids of the stored vectors of one model (Lloyd's k-means)."""
+    return ivf.train_centroids(_ivf_points(_collection(spark, tables_dir), model), cells)
+
+
+def assign_ivf_cells(spark: SparkSession, tables_dir: str, centroids: DataFrame | None = None) -> DataFrame:
+    """Every searchable stored vector's nearest cell (the centroids default to
+    those trained on the collection)."""
+    chunks = _collection(spark, tables_dir)
+    centroids = centroids if centroids is not None else train_ivf_centroids(spark, tables_dir)
+    return ivf.assign_cells(chunks.where(is_searchable("embedding")), centroids)
+
+
+def build_ivf_index(
+    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Train cells, store the collection partitioned by cell; return
+    (centroids, cell-partitioned chunks, cell sizes)."""
+    chunks = search.searchable_chunks(_collection(spark, tables_dir))
+    centroids = reliable_table(spark, ivf.train_centroids(_ivf_points(chunks, model), cells), "ivf-centroids")
+    cells_of = ivf.assign_cells(chunks, centroids)
+    stored = chunks.select("chunk_id", "embedding", "model").join(cells_of.select("chunk_id", "cell"), "chunk_id")
+    path = work_path(spark, "ivf-chunks")
+    stored.write.partitionBy("cell").parquet(path)
+    by_cell = spark.read.parquet(path)
+    sizes = by_cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    return centroids, by_cell, sizes
+
+
+def knn_search_ivf(spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16) -> DataFrame:
+    """Approximate k nearest chunks: only chunks in each request's probed cells are scored."""
+    requests, chunks = _checked_inputs(spark, tables_dir)
+    centroids, by_cell, sizes = build_ivf_index(spark, tables_dir, cells)
+    probed = ivf.probe_cells(requests, centroids, probes)
+    hits = ivf.ivf_search(requests, by_cell, probed, sizes)
+    payload = chunks.select("chunk_id", "content", "metadata")
+    return hits.join(payload, "chunk_id").select("query_id", "rank", "chunk_id", "content", "score", "metadata")
+
+
+def ann_recall_report(spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16) -> DataFrame:
+    """Per valid request: exact hits, how many the IVF search returned, recall."""
+    exact = knn_search_batch(spark, tables_dir).select("query_id", "chunk_id")
+    approx = knn_search_ivf(spark, tables_dir, cells, probes).select("query_id", "chunk_id", F.lit(1).alias("_f"))
+    joined = exact.join(approx, ["query_id", "chunk_id"], "left")
+    return joined.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("n_exact"), F.count("_f").alias("n_found")
+    ).withColumn("recall", F.col("n_found") / F.col("n_exact")).withColumn("cells", F.lit(cells)).withColumn(
+        "probes", F.lit(probes)
+    )
