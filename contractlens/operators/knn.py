@@ -141,6 +141,7 @@ def knn_join(
     query_block: int = 2048,
     item_block: int = 50_000,
     per_key_blocks: DataFrame | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """For each request, its nearest items: (req_id, rank, item_id, score).
 
@@ -156,6 +157,8 @@ def knn_join(
     ``per_key_blocks`` (match columns plus ``_nb``) sets the number of vector
     blocks per match key instead of one global number, so that a key holding
     many vectors (a hot IVF cell) is split over as many tasks as it needs.
+    ``dedupe`` drops repeated (request, item) candidates, for item sides where
+    one item appears under several match keys.
     """
     ship_package(requests.sparkSession)
     spark = requests.sparkSession
@@ -210,6 +213,8 @@ def knn_join(
     scorer = _block_scorer(req_id, req_vec, "_k", item_id, item_vec, group_col, max_k, exclude_self, out_cols)
     local = reqs.groupBy(*keys).cogroup(its.groupBy(*keys)).applyInPandas(scorer, schema)
 
+    if dedupe:
+        local = local.dropDuplicates([req_id, item_id] + ([group_col] if group_col else []))
     rank_id = group_col or item_id
     if group_col:
         # One row per (request, group): the best over blocks.

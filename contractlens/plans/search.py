@@ -13,6 +13,13 @@ from contractlens.plans.indexing import chunk_shared_documents
 from contractlens.session import read_table, work_path
 
 
+def reliable_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back (fixes its rows)."""
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_log")
 
@@ -94,12 +101,20 @@ def search_within_agency(spark: SparkSession, tables_dir: str, agency: str | Non
 
 
 def semantic_search_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline search by question text: hashing vectors for questions and chunks."""
+    """Offline search by question text: hashing vectors for questions and chunks.
+
+    Both vector sets are written to work tables first, so the kNN join's
+    sizing pass and its scoring pass read them instead of re-hashing.
+    """
     log = search.validate_requests(_log(spark, tables_dir)).where(F.col("query").isNotNull())
     log = log.where(F.col("k_effective").between(search.MIN_K, search.MAX_K))
     queries = embed_hashing(log.withColumn("_q", clean_text("query")), "_q", "qvec").where(F.col("qvec").isNotNull())
+    queries = reliable_table(spark, queries.select("query_id", "qvec", "k_effective"), "hashed-queries")
     chunks = embed_hashing(_collection(spark, tables_dir).drop("embedding", "model"), "content")
-    chunks = chunks.where(F.col("embedding").isNotNull())
+    chunks = reliable_table(
+        spark, chunks.where(F.col("embedding").isNotNull()).select("chunk_id", "embedding", "content", "metadata"),
+        "hashed-chunks",
+    )
     return search.ranked_hits(queries, chunks, vec="qvec", match_model=False)
 
 
@@ -109,11 +124,13 @@ def benchmark_search_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "chunk_id", F.format_string("DOC-%09d_chunk_%d", F.col("doc_id"), F.col("chunk_index"))
     )
     chunks = embed_hashing(chunks.withColumn("_c", clean_text("content")), "_c").where(F.col("embedding").isNotNull())
+    chunks = reliable_table(spark, chunks.select("chunk_id", "embedding"), "hashed-doc-chunks")
     bench = read_table(spark, tables_dir, "benchmark").where(F.col("text").isNotNull())
     bench = bench.withColumn("k", (F.lit(1) + F.pmod("item_id", F.lit(10))).cast("int"))
     bench = embed_hashing(bench.withColumn("_q", clean_text("text")), "_q", "qvec").where(F.col("qvec").isNotNull())
+    bench = reliable_table(spark, bench.select("item_id", "qvec", "k"), "hashed-benchmark")
     hits = knn_join(
-        bench.select("item_id", "qvec", "k"), chunks.select("chunk_id", "embedding"),
+        bench, chunks,
         req_id="item_id", req_vec="qvec", req_k="k", item_id="chunk_id", item_vec="embedding",
     )
     return hits.select("item_id", "rank", "chunk_id", "score")
@@ -187,13 +204,6 @@ def duplicate_chunk_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_quality.duplicate_vectors(_collection(spark, tables_dir))
 
 
-def reliable_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back (fixes its rows)."""
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _ivf_points(chunks: DataFrame, model: str) -> DataFrame:
     return chunks.where(is_searchable("embedding") & (F.col("model") == F.lit(model)))
 
@@ -212,14 +222,17 @@ def assign_ivf_cells(spark: SparkSession, tables_dir: str, centroids: DataFrame
 
 
 def build_ivf_index(
-    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a"
+    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a", spill: int = 8
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train cells, store the collection partitioned by cell; return
-    (centroids, cell-partitioned chunks, cell sizes)."""
+    (centroids, cell-partitioned chunks, cell sizes).
+
+    Each chunk is stored in its ``spill`` nearest cells (see
+    :func:`ivf.assign_spilled`)."""
     chunks = search.searchable_chunks(_collection(spark, tables_dir))
     centroids = reliable_table(spark, ivf.train_centroids(_ivf_points(chunks, model), cells), "ivf-centroids")
-    cells_of = ivf.assign_cells(chunks, centroids)
-    stored = chunks.select("chunk_id", "embedding", "model").join(cells_of.select("chunk_id", "cell"), "chunk_id")
+    cells_of = ivf.assign_spilled(chunks, centroids, spill)
+    stored = chunks.select("chunk_id", "embedding", "model").join(cells_of, "chunk_id")
     path = work_path(spark, "ivf-chunks")
     stored.write.partitionBy("cell").parquet(path)
     by_cell = spark.read.parquet(path)
@@ -227,10 +240,12 @@ def build_ivf_index(
     return centroids, by_cell, sizes
 
 
-def knn_search_ivf(spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16) -> DataFrame:
+def knn_search_ivf(
+    spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16, spill: int = 8
+) -> DataFrame:
     """Approximate k nearest chunks: only chunks in each request's probed cells are scored."""
     requests, chunks = _checked_inputs(spark, tables_dir)
-    centroids, by_cell, sizes = build_ivf_index(spark, tables_dir, cells)
+    centroids, by_cell, sizes = build_ivf_index(spark, tables_dir, cells, spill=spill)
     probed = ivf.probe_cells(requests, centroids, probes)
     hits = ivf.ivf_search(requests, by_cell, probed, sizes)
     payload = chunks.select("chunk_id", "content", "metadata")
