@@ -209,6 +209,10 @@ def knn_join(
     )
     if per_key_blocks is not None:
         reqs, its = reqs.drop("_nb"), its.drop("_nb")
+    # Fresh aliases on both sides, so inputs derived from one DataFrame do not
+    # make the cogroup keys ambiguous.
+    reqs = reqs.select(*[F.col(c).alias(c) for c in reqs.columns])
+    its = its.select(*[F.col(c).alias(c) for c in its.columns])
     keys = [*match, "_rb", "_cb"]
     scorer = _block_scorer(req_id, req_vec, "_k", item_id, item_vec, group_col, max_k, exclude_self, out_cols)
     local = reqs.groupBy(*keys).cogroup(its.groupBy(*keys)).applyInPandas(scorer, schema)
