@@ -194,21 +194,26 @@ def knn_join(
     c_blocks = max(1, min(c_blocks, math.ceil(n_items / 64)))
 
     if per_key_blocks is None:
-        n_blocks = F.lit(c_blocks)
+        n_blocks, r_count = F.lit(c_blocks), F.lit(r_blocks)
     else:
+        # Request blocks per key too, from the requests per key (one row per key).
         on = [c for c in per_key_blocks.columns if c != "_nb"]
-        reqs = reqs.join(per_key_blocks, on)
-        its = its.join(per_key_blocks, on)
-        n_blocks = F.col("_nb")
+        per_key = reqs.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).join(per_key_blocks, on).select(
+            *on, "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(query_block))).cast("int").alias("_nr")
+        )
+        per_key = F.broadcast(per_key)
+        reqs = reqs.join(per_key, on)
+        its = its.join(per_key, on)
+        n_blocks, r_count = F.col("_nb"), F.col("_nr")
     # Block keys must have one type on both sides for the cogroup to pair them.
-    reqs = reqs.withColumn("_rb", F.pmod(F.xxhash64(req_id), F.lit(r_blocks)).cast("int")).withColumn(
+    reqs = reqs.withColumn("_rb", F.pmod(F.xxhash64(req_id), r_count.cast("long")).cast("int")).withColumn(
         "_cb", F.explode(F.sequence(F.lit(0), n_blocks - 1))
     )
     its = its.withColumn("_cb", F.pmod(F.xxhash64(item_id), n_blocks.cast("long")).cast("int")).withColumn(
-        "_rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1)))
+        "_rb", F.explode(F.sequence(F.lit(0), r_count - 1))
     )
     if per_key_blocks is not None:
-        reqs, its = reqs.drop("_nb"), its.drop("_nb")
+        reqs, its = reqs.drop("_nb", "_nr"), its.drop("_nb", "_nr")
     # Fresh aliases on both sides, so inputs derived from one DataFrame do not
     # make the cogroup keys ambiguous.
     reqs = reqs.select(*[F.col(c).alias(c) for c in reqs.columns])

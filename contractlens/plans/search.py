@@ -222,15 +222,18 @@ def assign_ivf_cells(spark: SparkSession, tables_dir: str, centroids: DataFrame
 
 
 def build_ivf_index(
-    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a", spill: int = 8
+    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a", spill: int = 8,
+    train_iterations: int = 10,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Train cells, store the collection partitioned by cell; return
     (centroids, cell-partitioned chunks, cell sizes).
 
     Each chunk is stored in its ``spill`` nearest cells (see
-    :func:`ivf.assign_spilled`)."""
+    :func:`ivf.assign_spilled`). The index needs good cells, not a converged
+    clustering, so training stops after ``train_iterations`` Lloyd steps."""
     chunks = search.searchable_chunks(_collection(spark, tables_dir))
-    centroids = reliable_table(spark, ivf.train_centroids(_ivf_points(chunks, model), cells), "ivf-centroids")
+    trained = ivf.train_centroids(_ivf_points(chunks, model), cells, max_iter=train_iterations)
+    centroids = reliable_table(spark, trained, "ivf-centroids")
     cells_of = ivf.assign_spilled(chunks, centroids, spill)
     stored = chunks.select("chunk_id", "embedding", "model").join(cells_of, "chunk_id")
     path = work_path(spark, "ivf-chunks")
