@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference result as multisets of rows.
+"""Compare a Spark result with an expected result as multisets of rows.
 
 Used by tests to check jobs against their SQL statement or a brute-force
 version. Floats are compared to nine significant digits, timestamps as UTC

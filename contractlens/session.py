@@ -84,7 +84,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs with Python UDFs pickle functions by reference to this package. On a
+    Jobs with Python UDFs pickle functions by module name. On a
     cluster where the package is not installed on the executors, a zip of it is
     added with ``addPyFile``, Spark's standard way to ship Python code.
     """
