@@ -78,6 +78,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy stage at least one partition per core.
+
+    Small inputs are often read as a few row groups; a round-robin repartition
+    then lets every core run the Python work. Inputs that already have enough
+    partitions (any large table) are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 _SHIPPED: set[str] = set()
 
 
