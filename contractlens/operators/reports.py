@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contractlens.functions import amounts as A
 from contractlens.functions.text import clean_text, name_key, query_key
+from contractlens.operators.versions import row_digest
 
 
 def agency_risk_summary(current: DataFrame) -> DataFrame:
@@ -120,17 +121,16 @@ def contracts_without_amount(raw: DataFrame) -> DataFrame:
 def ingestion_quality_report(raw: DataFrame) -> DataFrame:
     """One-row quality summary of the raw feed.
 
-    Rows are first grouped by their full content (one shuffle, combined
-    map-side), which gives both the distinct-row count and per-row flags
-    weighted by their copy count.
+    Rows are first grouped by a digest of their full content (one shuffle,
+    combined map-side), which gives both the distinct-row count and per-row
+    flags weighted by their copy count.
     """
     value = A.estimated_value("raw_content")
     tier = A.risk_level(value)
-    flags = raw.groupBy(
-        "contract_id", "agency_name", "raw_content", "published_at", "received_at", "source_file"
-    ).agg(F.count(F.lit(1)).alias("copies"))
-    flags = flags.select(
-        "copies",
+    # Per-row flags are computed before the shuffle; rows meet by digest, so
+    # the shuffle carries a few flags per row instead of its text.
+    per_row = raw.select(
+        row_digest().alias("_row"),
         F.col("contract_id").isNull().cast("long").alias("null_id"),
         F.col("agency_name").isNull().cast("long").alias("null_agency"),
         F.col("raw_content").isNull().cast("long").alias("null_text"),
@@ -138,6 +138,9 @@ def ingestion_quality_report(raw: DataFrame) -> DataFrame:
         A.amount_text("raw_content").isNull().cast("long").alias("no_amount"),
         tier.alias("tier"),
     )
+    flags = per_row.groupBy("_row", "null_id", "null_agency", "null_text", "empty", "no_amount", "tier").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
 
     def weighted(flag):
         return F.coalesce(F.sum(F.col("copies") * flag), F.lit(0)).cast("long")

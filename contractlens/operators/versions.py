@@ -55,6 +55,15 @@ def current_contracts(raw: DataFrame) -> DataFrame:
     ).withColumn("risk_level", A.risk_level("estimated_value"))
 
 
+def row_digest() -> F.Column:
+    """SHA-256 of all six raw columns (nulls kept distinct): a row's identity.
+
+    Grouping by the digest instead of the columns keeps long texts out of the
+    shuffle when only counts of distinct rows are needed.
+    """
+    return F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256)
+
+
 def dedupe_rows(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row (all six columns, nulls equal) with its copy count."""
     return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -62,13 +71,27 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_contract_report(raw: DataFrame) -> DataFrame:
     """Contract ids on two or more rows, splitting exact re-reads from versions."""
-    distinct_rows = dedupe_rows(raw.where(F.col("contract_id").isNotNull()))
+    distinct_rows = (
+        raw.where(F.col("contract_id").isNotNull())
+        .select(
+            "contract_id",
+            "received_at",
+            row_digest().alias("_row"),
+            F.sha2(F.col("raw_content"), 256).alias("_text"),
+        )
+        .groupBy("contract_id", "_row")
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.first("_text").alias("_text"),
+            F.first("received_at").alias("received_at"),
+        )
+    )
     return (
         distinct_rows.groupBy("contract_id")
         .agg(
             F.sum("n_copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct_rows"),
-            _n_values_null_as_one("raw_content").alias("n_versions"),
+            _n_values_null_as_one("_text").alias("n_versions"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
