@@ -105,15 +105,24 @@ def ship_package(spark: SparkSession | None = None) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    import io
     import zipfile
     from pathlib import Path
 
     package = Path(__file__).resolve().parent
-    folder = tempfile.mkdtemp(prefix="contractlens-py-")
-    archive = os.path.join(folder, "contractlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in package.rglob("*"):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, Path("contractlens") / path.relative_to(package))
-    sc.addPyFile(archive)
+    # Written to the shared work folder, so every executor can fetch it.
+    target = f"{work_path(spark, 'pyfiles')}/contractlens.zip"
+    jvm = sc._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+    out = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).create(hadoop_path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
