@@ -194,14 +194,14 @@ def incremental_index_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     changed = incoming_digest.join(stored_digest, ["contract_id", "n", "h1", "h2"], "left_anti").select("contract_id")
     kept = stored.join(changed, stored["metadata.contract_id"] == changed["contract_id"], "left_anti")
 
-    last = stored.select(F.max(F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).cast("long")).alias("m")).first()
+    last = stored.select(F.max(F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long")).alias("m")).first()
     start = (last["m"] + 1) if last and last["m"] is not None else 0
     fresh = incoming.join(changed, "contract_id", "left_semi").join(meta.dropDuplicates(["contract_id"]), "contract_id", "left")
     fresh = chunking.assign_chunk_ids(fresh).withColumn(
         "chunk_id",
         F.concat(
             F.regexp_extract("chunk_id", r"^(.*_chunk_)[0-9]+$", 1),
-            (F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).cast("long") + F.lit(start)).cast("string"),
+            (F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long") + F.lit(start)).cast("string"),
         ),
     )
     fresh = embedding.embed_hashing(fresh, "content").withColumn("indexed_at", F.current_timestamp())
