@@ -79,6 +79,35 @@ def monthly_value_by_tier(current: DataFrame) -> DataFrame:
     )
 
 
+def agency_value_share_by_month(current: DataFrame) -> DataFrame:
+    """Each agency's share of the month's contracted value, with its rank.
+
+    Current versions with a publication time, grouped by UTC publication month
+    and agency (a null agency is its own group). share is the agency's total
+    over the month's total (null when the month totals 0); rank orders the
+    month's agencies by total value, highest first, ties sharing a rank.
+    The window runs over the aggregated rows only: one row per agency and
+    month, so no month's contracts ever meet in one task.
+    """
+    per_agency = (
+        current.where(F.col("published_at").isNotNull())
+        .withColumn("month", F.trunc(F.to_date("published_at"), "month"))
+        .groupBy("month", "agency_name")
+        .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("estimated_value").alias("total_value"))
+    )
+    month = Window.partitionBy("month")
+    month_total = F.sum("total_value").over(month)
+    return per_agency.select(
+        "month",
+        "agency_name",
+        "n_contracts",
+        "total_value",
+        month_total.alias("month_total"),
+        F.when(month_total != 0, F.col("total_value") / month_total).alias("share"),
+        F.rank().over(month.orderBy(F.col("total_value").desc())).alias("rank"),
+    )
+
+
 def daily_contract_counts(current: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Current contracts and value per UTC publication day, with late arrivals."""
     late = (F.unix_micros("received_at") - F.unix_micros("published_at")) > F.lit(late_after_days * 86_400_000_000)

@@ -111,6 +111,11 @@ def monthly_value_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_value_by_tier(_current(spark, tables_dir))
 
 
+def agency_value_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's share and rank of monthly contracted value, current versions."""
+    return reports.agency_value_share_by_month(_current(spark, tables_dir))
+
+
 def daily_contract_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current contracts per publication day, with late arrivals."""
     return reports.daily_contract_counts(_current(spark, tables_dir))
