@@ -117,6 +117,35 @@ def format_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def hit_profile(hits: DataFrame) -> DataFrame:
+    """Where search results land: hits per (agency, risk tier) of the hit chunks.
+
+    n_hits counts result rows, n_requests the requests with at least one hit
+    there, n_contracts the distinct contracts hit, n_first the requests whose
+    nearest hit is there, and best_score the lowest distance reached. Exact
+    distinct counts are aggregated by (group, id) first, so a group holding
+    most hits is still spread over many tasks.
+    """
+    return (
+        hits.select(
+            F.col("metadata.agency_name").alias("agency_name"),
+            F.col("metadata.risk_level").alias("risk_level"),
+            F.col("metadata.contract_id").alias("contract_id"),
+            "query_id",
+            "rank",
+            "score",
+        )
+        .groupBy("agency_name", "risk_level")
+        .agg(
+            F.count(F.lit(1)).alias("n_hits"),
+            F.count_distinct("query_id").alias("n_requests"),
+            F.count_distinct("contract_id").alias("n_contracts"),
+            F.count(F.when(F.col("rank") == 1, 1)).alias("n_first"),
+            F.min("score").alias("best_score"),
+        )
+    )
+
+
 def top_contracts(requests: DataFrame, chunks: DataFrame, vec: str = "query_embedding") -> DataFrame:
     """Per request the k contracts whose best chunk is nearest.
 

@@ -58,6 +58,11 @@ def format_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.format_hits(knn_search_batch(spark, tables_dir))
 
 
+def search_hit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of all valid logged requests profiled by the agency and tier they land on."""
+    return search.hit_profile(knn_search_batch(spark, tables_dir))
+
+
 def search_top_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The k contracts whose best chunk is nearest, per valid request."""
     requests, chunks = _checked_inputs(spark, tables_dir)
