@@ -49,3 +49,24 @@ def test_zero_month_has_no_share(shares):
     for key in [(2, "A"), (2, "C")]:
         r = shares[key]
         assert r["month_total"] == 0.0 and r["share"] is None and r["rank"] == 1
+
+
+def test_hit_profile_counts(spark):
+    from contractlens.operators.search import hit_profile
+
+    schema = (
+        "query_id bigint, rank int, chunk_id string, content string, score double, "
+        "metadata struct<contract_id:string, agency_name:string, estimated_value:double, risk_level:string>"
+    )
+    rows = [
+        (1, 1, "a_chunk_0", "x", 0.5, ("a", "A", 10.0, "LOW")),
+        (1, 2, "a_chunk_1", "x", 0.7, ("a", "A", 10.0, "LOW")),
+        (2, 1, "b_chunk_2", "x", 0.2, ("b", "A", 20.0, "LOW")),
+        (2, 2, "c_chunk_3", "x", 0.9, ("c", None, 2e6, "HIGH")),
+        (3, 1, "c_chunk_3", "x", 1.1, ("c", None, 2e6, "HIGH")),
+    ]
+    got = {(r["agency_name"], r["risk_level"]): r for r in hit_profile(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {("A", "LOW"), (None, "HIGH")}
+    a, c = got[("A", "LOW")], got[(None, "HIGH")]
+    assert (a["n_hits"], a["n_requests"], a["n_contracts"], a["n_first"], a["best_score"]) == (3, 2, 2, 2, 0.2)
+    assert (c["n_hits"], c["n_requests"], c["n_contracts"], c["n_first"], c["best_score"]) == (2, 2, 1, 1, 0.9)
