@@ -1,4 +1,4 @@
-"""Monthly agency value shares on small built rows."""
+"""Monthly agency value shares and the search hit profile, on small built rows."""
 
 import datetime as dt
 
