@@ -86,8 +86,3 @@ def query_key(query: Column | str) -> Column:
     """Like :func:`name_key` but lower case, used to group search questions."""
     ship_package()
     return _fold_lower(_col(query))
-
-
-def fold_name(value: str | None, upper: bool = True) -> str | None:
-    """Python form of :func:`name_key` for driver-side parameters."""
-    return _fold(value, upper)

@@ -33,6 +33,8 @@ from contractlens.session import ship_package
 # rounded score is within this of the k-th best, so rounding differences
 # between NumPy and Spark never drop a true neighbour.
 _MARGIN = 2e-6
+# Stands for the distance of a vector that holds NaN: it ranks last, after every number.
+_NO_SCORE = 1e300
 # Requests scored at once inside a task, bounding the score matrix in memory.
 _SUB_BLOCK = 256
 
@@ -43,14 +45,6 @@ def is_searchable(vec: Column | str, dimension: int = DIMENSION) -> Column:
     return v.isNotNull() & (F.size(v) == F.lit(dimension)) & F.exists(v, lambda x: x != F.lit(0.0))
 
 
-def squared_distance(a: Column | str, b: Column | str) -> Column:
-    """Sum of squared differences of two equal-length arrays, in double."""
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    diffs = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def _matrix(values) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, 0))
@@ -86,6 +80,7 @@ def _block_scorer(req_id, req_vec, req_k, item_id, item_vec, group_col, max_k, e
         for s in range(0, len(Q), _SUB_BLOCK):
             q = Q[s : s + _SUB_BLOCK]
             S = np.einsum("ij,ij->i", q, q)[:, None] + cn[None, :] - 2.0 * (q @ C.T)
+            S[np.isnan(S)] = _NO_SCORE
             if exclude_self:
                 rows = np.flatnonzero(self_pos[s : s + _SUB_BLOCK] >= 0)
                 S[rows, self_pos[s : s + _SUB_BLOCK][rows]] = np.inf
@@ -137,7 +132,7 @@ def knn_join(
     match: list[str] | None = None,
     exclude_self: bool = False,
     group_col: str | None = None,
-    max_k: int = 10,
+    max_k: int | None = None,
     query_block: int = 2048,
     item_block: int = 50_000,
     per_key_blocks: DataFrame | None = None,
@@ -145,8 +140,8 @@ def knn_join(
 ) -> DataFrame:
     """For each request, its nearest items: (req_id, rank, item_id, score).
 
-    ``req_k`` names a per-request k column (else ``k`` for all), bounded by the
-    literal ``max_k``. ``match`` columns must be equal on both sides (e.g. the
+    ``req_k`` names a per-request k column (else ``k`` for all). ``max_k`` is
+    the greatest k that is asked for, if the caller knows it; else it is looked up. ``match`` columns must be equal on both sides (e.g. the
     embedding model); null match values never match. ``exclude_self`` skips the
     item whose id equals the request id. With ``group_col`` the ranking is over
     groups of items (e.g. contracts): each group scores as its best item
@@ -183,7 +178,8 @@ def knn_join(
     schema = T.StructType(fields)
     out_cols = [f.name for f in fields]
 
-    n_req = reqs.count()
+    n_req, most = reqs.agg(F.count(F.lit(1)), F.max("_k")).first()
+    max_k = int(most or 0) if max_k is None else max_k
     n_items = its.count()
     final = [fields[0], T.StructField("rank", T.IntegerType())] + fields[2:]
     if n_req == 0 or n_items == 0:
@@ -221,6 +217,7 @@ def knn_join(
     keys = [*match, "_rb", "_cb"]
     scorer = _block_scorer(req_id, req_vec, "_k", item_id, item_vec, group_col, max_k, exclude_self, out_cols)
     local = reqs.groupBy(*keys).cogroup(its.groupBy(*keys)).applyInPandas(scorer, schema)
+    local = local.withColumn("score", F.coalesce("score", F.lit(float("nan"))))  # pandas hands NaN over as null
 
     if dedupe:
         local = local.dropDuplicates([req_id, item_id] + ([group_col] if group_col else []))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contractlens.functions import amounts as A
 from contractlens.functions.text import clean_text, name_key, query_key
-from contractlens.operators.versions import row_digest
+from contractlens.operators.versions import row_digest, utc_day
 
 
 def agency_risk_summary(current: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def monthly_value_by_tier(current: DataFrame) -> DataFrame:
     """Contracted value per UTC publication month and tier, latest versions only."""
     return (
         current.where(F.col("published_at").isNotNull())
-        .withColumn("month", F.trunc(F.to_date("published_at"), "month"))
+        .withColumn("month", F.trunc(utc_day("published_at"), "month"))
         .groupBy("month", "risk_level")
         .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("estimated_value").alias("total_value"))
     )
@@ -91,7 +91,7 @@ def agency_value_share_by_month(current: DataFrame) -> DataFrame:
     """
     per_agency = (
         current.where(F.col("published_at").isNotNull())
-        .withColumn("month", F.trunc(F.to_date("published_at"), "month"))
+        .withColumn("month", F.trunc(utc_day("published_at"), "month"))
         .groupBy("month", "agency_name")
         .agg(F.count(F.lit(1)).alias("n_contracts"), F.sum("estimated_value").alias("total_value"))
     )
@@ -113,7 +113,7 @@ def daily_contract_counts(current: DataFrame, late_after_days: int = 7) -> DataF
     late = (F.unix_micros("received_at") - F.unix_micros("published_at")) > F.lit(late_after_days * 86_400_000_000)
     return (
         current.where(F.col("published_at").isNotNull())
-        .groupBy(F.to_date("published_at").alias("day"))
+        .groupBy(utc_day("published_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_contracts"),
             F.sum("estimated_value").alias("total_value"),

@@ -14,24 +14,6 @@ MIN_K = 1
 MAX_K = 10
 
 
-def collection_dimension(collection: DataFrame, vec: str = "embedding") -> int:
-    """The most common non-zero vector length in a collection (its dimension).
-
-    One small aggregation over the lengths only.
-    """
-    row = (
-        collection.where(F.size(vec) > 0)
-        .groupBy(F.size(vec).alias("n"))
-        .count()
-        .orderBy(F.col("count").desc(), F.col("n").asc())
-        .limit(1)
-        .collect()
-    )
-    if not row:
-        raise ValueError("the collection holds no vectors")
-    return int(row[0]["n"])
-
-
 def validate_requests(log: DataFrame, dimension: int = DIMENSION, vec: str = "query_embedding") -> DataFrame:
     """Every request with ``k_effective`` (k, or 2 when null; never clamped) and
     ``error``: null when valid, else the first failing check."""

@@ -59,9 +59,16 @@ def row_digest() -> F.Column:
     """SHA-256 of all six raw columns (nulls kept distinct): a row's identity.
 
     Grouping by the digest instead of the columns keeps long texts out of the
-    shuffle when only counts of distinct rows are needed.
+    shuffle when only counts of distinct rows are needed. Times count to the
+    microsecond.
     """
-    return F.sha2(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}), 256)
+    values = [F.unix_micros(c).alias(c) if c.endswith("_at") else F.col(c) for c in RAW_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+
+
+def utc_day(time: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
 
 
 def dedupe_rows(raw: DataFrame) -> DataFrame:

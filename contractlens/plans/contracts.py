@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contractlens.operators import cleaning, reports, sketches, versions
 from contractlens.operators.order_contracts import order_contracts
+from contractlens.schemas import CONTRACTS_RAW
 from contractlens.session import read_table, work_root
 from contractlens.sources.lake import read_processed, write_processed
 
@@ -18,7 +19,7 @@ RAW_CONTRACT_COLUMNS = ["contract_id", "agency_name", "raw_content"]
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "contracts_raw")
+    return read_table(spark, tables_dir, "contracts_raw", CONTRACTS_RAW)
 
 
 def processed_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:

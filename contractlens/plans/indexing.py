@@ -12,7 +12,7 @@ from contractlens.functions.text import clean_text
 from contractlens.operators import chunking, cleaning, embedding, versions
 from contractlens.operators.embedding import EmbeddingModel, HashingModel
 from contractlens.plans.contracts import processed_contracts
-from contractlens.schemas import COLLECTION_COLUMNS
+from contractlens.schemas import COLLECTION_COLUMNS, CONTRACTS_RAW
 from contractlens.session import read_table, work_root
 from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection, publish_collection
 
@@ -175,7 +175,7 @@ def incremental_index_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     the refreshed collection version.
     """
     stored = read_table(spark, tables_dir, "chunk_vectors")
-    latest = versions.latest_versions(read_table(spark, tables_dir, "contracts_raw"))
+    latest = versions.latest_versions(read_table(spark, tables_dir, "contracts_raw", CONTRACTS_RAW))
     incoming = _contract_chunks(cleaning.clean_contracts(latest.select("contract_id", "agency_name", "raw_content")))
     meta = cleaning.to_documents(
         cleaning.clean_contracts(latest.select("contract_id", "agency_name", "raw_content"))

@@ -34,11 +34,8 @@ def validate_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checked_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Valid requests and searchable chunks, after checking the dimensions agree."""
-    collection = _collection(spark, tables_dir)
-    dimension = search.collection_dimension(collection)
-    requests = search.valid_requests(_log(spark, tables_dir), dimension)
-    return requests, search.searchable_chunks(collection, dimension)
+    """Valid requests and searchable chunks, both with vectors of the collection's fixed length."""
+    return search.valid_requests(_log(spark, tables_dir)), search.searchable_chunks(_collection(spark, tables_dir))
 
 
 def knn_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,8 +197,8 @@ def check_query_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_collection_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored chunks quarantined with the first problem found."""
-    return vector_quality.collection_problems(_collection(spark, tables_dir))
+    """Stored chunks with a problem, written to a quarantine table with the first problem found."""
+    return reliable_table(spark, vector_quality.collection_problems(_collection(spark, tables_dir)), "vector-quarantine")
 
 
 def duplicate_chunk_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,12 +234,13 @@ def build_ivf_index(
     :func:`ivf.assign_spilled`). The index needs good cells, not a converged
     clustering, so training stops after ``train_iterations`` Lloyd steps."""
     chunks = search.searchable_chunks(_collection(spark, tables_dir))
-    trained = ivf.train_centroids(_ivf_points(chunks, model), cells, max_iter=train_iterations)
+    trained = ivf.train_centroids(_ivf_points(chunks, model), cells, max_iter=train_iterations, converge=False)
     centroids = reliable_table(spark, trained, "ivf-centroids")
     cells_of = ivf.assign_spilled(chunks, centroids, spill)
     stored = chunks.select("chunk_id", "embedding", "model").join(cells_of, "chunk_id")
     path = work_path(spark, "ivf-chunks")
-    stored.write.partitionBy("cell").parquet(path)
+    # A few files for each cell: a cell's chunks meet in at most four tasks.
+    stored.repartition("cell", F.pmod(F.xxhash64("chunk_id"), F.lit(4))).write.partitionBy("cell").parquet(path)
     by_cell = spark.read.parquet(path)
     sizes = by_cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     return centroids, by_cell, sizes
@@ -255,7 +253,9 @@ def knn_search_ivf(
     requests, chunks = _checked_inputs(spark, tables_dir)
     centroids, by_cell, sizes = build_ivf_index(spark, tables_dir, cells, spill=spill)
     probed = ivf.probe_cells(requests, centroids, probes)
-    hits = ivf.ivf_search(requests, by_cell, probed, sizes)
+    probed = reliable_table(spark, probed, "ivf-probes")
+    wanted = [row["cell"] for row in probed.select("cell").distinct().collect()]  # at most one row for each cell
+    hits = ivf.ivf_search(requests, by_cell.where(F.col("cell").isin(wanted)), probed, sizes)
     payload = chunks.select("chunk_id", "content", "metadata")
     return hits.join(payload, "chunk_id").select("query_id", "rank", "chunk_id", "content", "score", "metadata")
 

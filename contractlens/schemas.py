@@ -15,6 +15,16 @@ RAW_CONTRACT = T.StructType(
     ]
 )
 
+# The raw feed as a table, read with this schema and never inferred.
+CONTRACTS_RAW = T.StructType(
+    [
+        *RAW_CONTRACT.fields,
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+)
+
 # Metadata stored beside every chunk and returned with every search hit.
 METADATA = T.StructType(
     [

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "contractlens") -> SparkSession:
@@ -49,8 +50,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="contractlens-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -73,9 +73,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a folder of tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read one Parquet table of a folder of tables, with an explicit schema if one is given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:

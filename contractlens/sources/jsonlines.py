@@ -43,7 +43,7 @@ def _shape(line: str | None) -> tuple[bool, bool, bool]:
         return (False, False, False)
     try:
         value = json.loads(line, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # also what is nested too deeply to be a contract
         return (False, False, False)
     if not isinstance(value, dict):
         return (False, False, False)
