@@ -34,7 +34,8 @@ def fitted(documents: DataFrame, labels: DataFrame, fit: Callable[[Iterator[tupl
 
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     found = ordered.select("text", "label").mapInArrow(work, "model binary").first()
-    return dict(np.load(io.BytesIO(found["model"])))
+    # Without any labelled row Spark may run no task at all.
+    return dict(np.load(io.BytesIO(found["model"]))) if found else fit(iter(()))
 
 
 def _new_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
