@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contractlens.llm import tokens
+from contractlens.llm.groups import stored
 
 BAND = 256  # lengths that are summed within one window
 
@@ -41,6 +42,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     a limit x keeps ``tokens_kept(a) + (x - a) * longer(a)``, so the rows answer
     every limit. An empty table gives no rows.
     """
+    histogram = stored(histogram, "lengths")  # it is read several times, and made from all texts
     rows = histogram.withColumn("band", F.floor(F.col("length") / BAND)).withColumn("tokens", F.col("length") * F.col("documents"))
     after = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)  # over one row for each band
     above = rows.groupBy("band").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
