@@ -133,7 +133,7 @@ def knn_join(
     exclude_self: bool = False,
     group_col: str | None = None,
     max_k: int | None = None,
-    query_block: int = 2048,
+    query_block: int = 50_000,
     item_block: int = 50_000,
     per_key_blocks: DataFrame | None = None,
     dedupe: bool = False,
