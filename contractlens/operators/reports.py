@@ -278,9 +278,9 @@ def amount_format_profile(raw: DataFrame) -> DataFrame:
         .when(text.contains("r$"), "lower_case_marker")
         .otherwise("none")
     )
-    # A comma before the group's last dot marks a US-style spelling.
-    us = F.instr(group, ",") < (F.length(group) - F.locate(".", F.reverse(group)) + 1)
-    us = group.isNotNull() & (F.locate(".", F.reverse(group)) > 0) & us
+    # The amount as written runs on past the two digits that the rule reads: '7,250.00' is read as '7,25'.
+    written = F.regexp_extract(text, A.AMOUNT_PATTERN[:-1] + "[0-9.,]*)", 1)
+    us = F.regexp_replace(written, "[.,]+$", "").rlike(r",.*\.")
     return (
         raw.select(form.alias("form"), us.alias("us"))
         .groupBy("form")

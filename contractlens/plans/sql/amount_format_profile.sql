@@ -13,7 +13,7 @@ WITH t AS (
     WHEN contains(raw_content, 'R$') OR contains(raw_content, 'VALOR:') THEN 'marker_only'
     WHEN contains(raw_content, 'r$') THEN 'lower_case_marker'
     ELSE 'none' END AS form,
-    coalesce(g IS NOT NULL AND strpos(g, '.') > 0 AND strpos(g, ',') < length(g) - strpos(reverse(g), '.') + 1, false) AS us
+    coalesce(regexp_matches(rtrim(regexp_extract(raw_content, '(?:R\$|VALOR:)[ \t\n\r\x0B\f]?([0-9.]+,[0-9]{2}[0-9.,]*)', 1), '.,'), ',.*\.'), false) AS us
   FROM t
 )
 SELECT form, count(*) AS n_rows, count(*) FILTER (WHERE us) AS n_us_format FROM f GROUP BY form

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from contractlens.operators.reports import agency_value_share_by_month
+from contractlens.operators.reports import agency_value_share_by_month, amount_format_profile
 from contractlens.operators.versions import current_contracts
 
 SCHEMA = "contract_id string, agency_name string, raw_content string, published_at timestamp, received_at timestamp"
@@ -70,3 +70,10 @@ def test_hit_profile_counts(spark):
     a, c = got[("A", "LOW")], got[(None, "HIGH")]
     assert (a["n_hits"], a["n_requests"], a["n_contracts"], a["n_first"], a["best_score"]) == (3, 2, 2, 2, 0.2)
     assert (c["n_hits"], c["n_requests"], c["n_contracts"], c["n_first"], c["best_score"]) == (2, 2, 1, 1, 0.9)
+
+
+def test_us_amounts_are_told_from_brazilian_ones(spark):
+    texts = ["R$ 7,250.00", "R$ 7.250,00.", "R$ 1,234,567.89 total", "R$ 10,00, e 5.000", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw_content string")
+    found = {r["form"]: (r["n_rows"], r["n_us_format"]) for r in amount_format_profile(rows).collect()}
+    assert found == {"extracted": (4, 2), "null_text": (1, 0)}
