@@ -1,6 +1,6 @@
 """Dashboard and audit reports over raw and current contracts.
 
-Every report is a hash aggregation with map-side combine, so a hot agency (one
+Every report is an aggregation with map-side combine, so a hot agency (one
 holds about a tenth of the feed) costs no more than any other key. Per-agency
 top-n uses a rank filter with a literal bound, which Spark turns into a partial
 ``WindowGroupLimit`` before the shuffle.

@@ -34,7 +34,7 @@ def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
     Per contract id the row with the greatest received_at wins, then the
     greatest raw_content (null lowest); identical rows change nothing, so
-    merging a batch twice gives the same table. A hash aggregation keyed by
+    merging a batch twice gives the same table. An aggregation keyed by
     contract id (``max`` of an ordered struct), combined map-side.
     """
     rows = batch.select(*UPSERT_COLUMNS) if stored is None else stored.select(*UPSERT_COLUMNS).unionByName(

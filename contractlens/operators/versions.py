@@ -1,6 +1,6 @@
 """Versions, repeats and corrections in the raw contract feed.
 
-All of these are hash aggregations keyed by contract id or by the whole row.
+All of these are aggregations keyed by contract id or by the whole row.
 Choosing a version is an aggregate (``max`` of an ordered struct), not a
 window, so Spark combines map-side and a repeated id never gathers its rows in
 one sort.
@@ -8,10 +8,14 @@ one sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlens.functions import amounts as A
+from contractlens.session import reliable_table
+
+# Up to this many contract ids are broadcast (about 20 MB); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 RAW_COLUMNS = ["contract_id", "agency_name", "raw_content", "published_at", "received_at", "source_file"]
 
@@ -44,18 +48,41 @@ def latest_versions(raw: DataFrame, with_counts: bool = False) -> DataFrame:
     return grouped.select(*cols)
 
 
-def current_contracts(raw: DataFrame) -> DataFrame:
-    """Latest version of each contract with its estimated value and risk tier."""
-    return latest_versions(raw).select(
-        "contract_id",
-        "agency_name",
-        "published_at",
-        "received_at",
-        A.estimated_value("raw_content").alias("estimated_value"),
-    ).withColumn("risk_level", A.risk_level("estimated_value"))
+def current_contracts(raw: DataFrame, **derived: Column) -> DataFrame:
+    """Latest version of each contract with its estimated value and risk tier.
+
+    ``derived`` adds columns computed from the raw row. All of them are computed
+    before the shuffle, which then carries a 64-bit digest in place of the text.
+    The outcome is stored. Only if some contracts' latest rows tie in both times
+    but differ in text are those looked up again, to choose by the text itself.
+    """
+    spark = raw.sparkSession
+    derived = {"estimated_value": A.estimated_value("raw_content"), **derived}
+    kept = ["agency_name", *derived]
+    times = ["published_at", "received_at"]
+    named = [c.alias(name) for name, c in derived.items()]
+    text = F.when(F.col("raw_content").isNotNull(), F.xxhash64("raw_content"))
+    rows = raw.where(F.col("contract_id").isNotNull()).select("contract_id", *times, "agency_name", *named, text.alias("_text"))
+    # The greatest and the least digest among the latest rows differ only if their texts do.
+    newest = rows.groupBy("contract_id").agg(
+        F.max(F.struct(*times, "_text", *kept)).alias("v"),
+        F.max(F.struct(*times, F.bitwise_not("_text").alias("_text"))).alias("w"),
+    )
+    tied = F.coalesce(F.col("v._text") != F.bitwise_not(F.col("w._text")), F.lit(False))
+    newest = reliable_table(
+        spark, newest.select("contract_id", *[F.col(f"v.{c}").alias(c) for c in times + kept], tied.alias("_tied")), "current-contracts"
+    )
+    current = newest.where(~F.col("_tied")).drop("_tied")
+    unclear = newest.where("_tied").select("contract_id")
+    n_unclear = unclear.count()
+    if n_unclear:
+        ids = F.broadcast(unclear) if n_unclear <= BROADCAST_IDS else unclear
+        chosen = latest_versions(raw.join(ids, "contract_id", "left_semi"))
+        current = current.unionByName(chosen.select("contract_id", *times, "agency_name", *named))
+    return current.withColumn("risk_level", A.risk_level("estimated_value"))
 
 
-def row_digest() -> F.Column:
+def row_digest() -> Column:
     """SHA-256 of all six raw columns (nulls kept distinct): a row's identity.
 
     Grouping by the digest instead of the columns keeps long texts out of the
@@ -66,7 +93,7 @@ def row_digest() -> F.Column:
     return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
 
 
-def utc_day(time: str) -> F.Column:
+def utc_day(time: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contractlens.operators import cleaning, reports, sketches, versions
+from contractlens.operators import clauses, cleaning, reports, sketches, versions
 from contractlens.operators.order_contracts import order_contracts
 from contractlens.schemas import CONTRACTS_RAW
 from contractlens.session import read_table, work_root
@@ -122,6 +122,17 @@ def daily_contract_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_contract_counts(_current(spark, tables_dir))
 
 
+def extract_contract_clauses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object, contractor, process number, term and signing date of every notice."""
+    return clauses.extract_clauses(_raw(spark, tables_dir))
+
+
+def contractor_share_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's contracted value split by contractor, current versions."""
+    current = versions.current_contracts(_raw(spark, tables_dir), contractor=clauses.clause("raw_content", "contractor"))
+    return clauses.contractor_shares(current)
+
+
 def risk_tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier split of the processed table, repeats included."""
     return reports.risk_tier_distribution(processed_contracts(spark, tables_dir))

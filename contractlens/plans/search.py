@@ -10,14 +10,7 @@ from contractlens.operators import ivf, search, vector_quality
 from contractlens.operators.embedding import embed_hashing
 from contractlens.operators.knn import is_searchable, knn_join
 from contractlens.plans.indexing import chunk_shared_documents
-from contractlens.session import read_table, work_path
-
-
-def reliable_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back (fixes its rows)."""
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from contractlens.session import read_table, reliable_table, work_path
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
