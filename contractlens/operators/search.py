@@ -35,6 +35,12 @@ def valid_requests(log: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return validate_requests(log, dimension).where(F.col("error").isNull())
 
 
+def answerable(log: DataFrame) -> DataFrame:
+    """Requests with a question and an accepted number of hits, whatever their vector and model; with ``k_effective``."""
+    k = F.coalesce("k", F.lit(DEFAULT_K)).cast("int")
+    return log.withColumn("k_effective", k).where(F.col("query").isNotNull() & F.col("k_effective").between(MIN_K, MAX_K))
+
+
 def searchable_chunks(collection: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Chunks whose vector has the collection's dimension and is not all 0."""
     return collection.where(is_searchable("embedding", dimension))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,8 +13,13 @@ from contractlens.operators import chunking, cleaning, embedding, versions
 from contractlens.operators.embedding import EmbeddingModel, HashingModel
 from contractlens.plans.contracts import processed_contracts
 from contractlens.schemas import COLLECTION_COLUMNS, CONTRACTS_RAW
-from contractlens.session import read_table, work_root
+from contractlens.session import read_table, reliable_table, work_root
 from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection, publish_collection
+from contractlens.sources.lake import read_processed
+
+
+# What a collection stores of each chunk's contract.
+METADATA = ["contract_id", "agency_name", "estimated_value", "risk_level"]
 
 
 def collections_root(spark: SparkSession) -> str:
@@ -45,41 +50,70 @@ def chunk_shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunking.chunk_texts(docs, "text", ["doc_id"]).select("doc_id", "chunk_index", "content")
 
 
-def build_index(
-    spark: SparkSession,
-    tables_dir: str,
-    root: str | None = None,
+def index_contracts(
+    processed: DataFrame,
+    root: str,
     name: str = DEFAULT_COLLECTION,
     model_factory: Callable[[], EmbeddingModel] | None = None,
-) -> tuple[str, dict]:
+) -> tuple[str, dict[str, int]]:
     """Processed contracts to a new version of a vector collection.
 
     documents with metadata -> chunks -> global chunk ids -> embeddings ->
-    versioned write. Counts of contracts, documents and chunks are observed
-    while the chunks are laid out for numbering (no second scan) and returned
-    with the path. Every processed row is a contract; those with null or empty
-    cleaned text are counted and give no document.
+    versioned write. Every row is a contract, repeats included; those with null
+    or empty cleaned text are counted and give no document. Returns the path of
+    the new version and the counts of contracts, documents, chunks and rows
+    without text. The vectors come from the hashing model unless another is given.
     """
-    processed = processed_contracts(spark, tables_dir)
-    docs = processed.select(
-        "contract_id",
-        F.col("cleaned_content").alias("content"),
-        F.struct(
-            F.col("contract_id"), F.col("agency_name"), F.col("estimated_value"), F.col("risk_level")
-        ).alias("metadata"),
+    spark = processed.sparkSession
+    chunks = chunking.chunk_texts(
+        processed.withColumn("metadata", F.struct(*METADATA)), "cleaned_content", ["contract_id", "metadata"], keep_empty=True
     )
-    chunked = chunking.chunk_texts(docs, "content", ["contract_id", "metadata"], keep_empty=True)
-    seen = Observation("ingestion")
-    with_ids = chunking.assign_chunk_ids(chunked, observation=seen)
+    chunks = reliable_table(spark, chunks, "contract-chunks")
+    first = F.coalesce("chunk_index", F.lit(0)) == 0
+    counts = chunks.agg(
+        F.count_if(first).alias("n_contracts"),
+        F.count_if(F.col("chunk_index") == 0).alias("n_documents"),
+        F.count("chunk_index").alias("n_chunks"),
+        F.count_if(F.col("chunk_index").isNull()).alias("n_empty"),
+    ).first()
+    numbered = chunking.assign_chunk_ids(
+        chunks.where(F.col("chunk_index").isNotNull()), ties=[f"metadata.{field}" for field in METADATA[1:]]
+    )
+    embedded = _embedded(numbered, model_factory)
+    return publish_collection(embedded.select(*COLLECTION_COLUMNS), root, name), counts.asDict()
+
+
+def _embedded(chunks: DataFrame, model_factory: Callable[[], EmbeddingModel] | None) -> DataFrame:
     if model_factory is None:
-        embedded = embedding.embed_hashing(with_ids, "content")
+        chunks = embedding.embed_hashing(chunks, "content")
     else:
-        embedded = embedding.embed_with_model(with_ids, "content", model_factory)
-    embedded = embedded.withColumn("indexed_at", F.current_timestamp())
-    path = publish_collection(embedded.select(*COLLECTION_COLUMNS), root or collections_root(spark), name)
-    counts = dict(seen.get)
-    counts["n_empty"] = counts["n_contracts"] - counts["n_documents"]
-    return path, counts
+        chunks = embedding.embed_with_model(chunks, "content", model_factory)
+    return chunks.withColumn("indexed_at", F.current_timestamp())
+
+
+def build_index(
+    spark: SparkSession,
+    tables_dir: str,
+    root: str | None = None,
+    name: str = DEFAULT_COLLECTION,
+    model_factory: Callable[[], EmbeddingModel] | None = None,
+) -> tuple[str, dict[str, int]]:
+    """Clean contracts_raw and index the result; see :func:`index_contracts`."""
+    return index_contracts(processed_contracts(spark, tables_dir), root or collections_root(spark), name, model_factory)
+
+
+def index_processed_table(
+    spark: SparkSession,
+    path: str,
+    root: str | None = None,
+    name: str = DEFAULT_COLLECTION,
+    model_factory: Callable[[], EmbeddingModel] | None = None,
+) -> tuple[str, dict[str, int]]:
+    """Index the processed contracts table stored at ``path``; see :func:`index_contracts`.
+
+    Its values are taken as stored. A path without a table is an error.
+    """
+    return index_contracts(read_processed(spark, path), root or collections_root(spark), name, model_factory)
 
 
 def build_index_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,49 +197,56 @@ def chunking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def incremental_index_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the stored collection with new or corrected contracts.
-
-    The stored chunks are chunk_vectors; the incoming contracts are the latest
-    versions in contracts_raw. A contract is re-chunked and re-embedded only
-    when its chunk list differs from the stored one (compared by an additive
-    digest of (chunk_index, content) per contract, so no contract's chunks are
-    gathered). Unchanged and untouched contracts keep their stored rows and ids;
-    new chunks get ordinals after the largest stored one. Returns the rows of
-    the refreshed collection version.
+def update_index(
+    contracts: DataFrame,
+    root: str,
+    name: str = DEFAULT_COLLECTION,
+    model_factory: Callable[[], EmbeddingModel] | None = None,
+) -> str:
+    """Refresh a published collection with new or corrected contracts; return the new version's path.
+
+    ``contracts`` are processed contracts, one row for each contract id. The rows
+    of a contract are replaced if its chunks or its metadata differ from the
+    stored ones, and go if its text is now empty. All others keep their rows, ids
+    and vectors. Chunks are compared by sums of digests, so that no contract's
+    chunks are gathered; new ones are numbered after the largest stored ordinal.
+    A collection that holds vectors of another model is refused.
     """
-    stored = read_table(spark, tables_dir, "chunk_vectors")
-    latest = versions.latest_versions(read_table(spark, tables_dir, "contracts_raw", CONTRACTS_RAW))
-    incoming = _contract_chunks(cleaning.clean_contracts(latest.select("contract_id", "agency_name", "raw_content")))
-    meta = cleaning.to_documents(
-        cleaning.clean_contracts(latest.select("contract_id", "agency_name", "raw_content"))
-    ).select(F.col("metadata.contract_id").alias("contract_id"), "metadata")
-
-    def digest(df: DataFrame, key) -> DataFrame:
-        return df.groupBy(key.alias("contract_id")).agg(
-            F.count(F.lit(1)).alias("n"),
-            # Digest terms are reduced modulo two primes so the sums cannot overflow.
-            F.sum(F.pmod(F.xxhash64("chunk_index", "content"), F.lit(2_147_483_647))).alias("h1"),
-            F.sum(F.pmod(F.hash("chunk_index", "content").cast("long"), F.lit(1_000_000_007))).alias("h2"),
+    spark = contracts.sparkSession
+    stored = open_collection(spark, root, name)
+    model = model_factory().name if model_factory else embedding.MODEL_NAME
+    if not stored.where(~F.col("model").eqNullSafe(F.lit(model))).isEmpty():
+        raise ValueError(f"collection {name!r} holds vectors of another model than {model!r}")
+
+    incoming = chunking.chunk_texts(
+        contracts.where(F.col("contract_id").isNotNull()).withColumn("metadata", F.struct(*METADATA)),
+        "cleaned_content", ["contract_id", "metadata"], keep_empty=True,
+    )
+    incoming = reliable_table(spark, incoming, "incoming-chunks")
+
+    def digest(chunks: DataFrame) -> DataFrame:
+        row = ["chunk_index", "content", *[f"metadata.{field}" for field in METADATA]]
+        # Nulls do not change a hash, so which values are null is hashed too.
+        row += [F.col(f"metadata.{field}").isNull() for field in METADATA]
+        return chunks.groupBy(F.col("metadata.contract_id").alias("contract_id")).agg(
+            F.count("chunk_index").alias("n"),
+            # Reduced modulo two primes so that the sums cannot overflow.
+            F.sum(F.pmod(F.xxhash64(*row), F.lit(2_147_483_647))).alias("h1"),
+            F.sum(F.pmod(F.hash(*row).cast("long"), F.lit(1_000_000_007))).alias("h2"),
         )
 
-    incoming_digest = digest(incoming, F.col("contract_id"))
-    stored_digest = digest(stored, F.col("metadata.contract_id"))
-    changed = incoming_digest.join(stored_digest, ["contract_id", "n", "h1", "h2"], "left_anti").select("contract_id")
+    changed = digest(incoming).join(digest(stored), ["contract_id", "n", "h1", "h2"], "left_anti").select("contract_id")
+    changed = reliable_table(spark, changed, "changed-contracts")
     kept = stored.join(changed, stored["metadata.contract_id"] == changed["contract_id"], "left_anti")
 
-    last = stored.select(F.max(F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long")).alias("m")).first()
-    start = (last["m"] + 1) if last and last["m"] is not None else 0
-    fresh = incoming.join(changed, "contract_id", "left_semi").join(meta.dropDuplicates(["contract_id"]), "contract_id", "left")
-    fresh = chunking.assign_chunk_ids(fresh).withColumn(
-        "chunk_id",
-        F.concat(
-            F.regexp_extract("chunk_id", r"^(.*_chunk_)[0-9]+$", 1),
-            (F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long") + F.lit(start)).cast("string"),
-        ),
-    )
-    fresh = embedding.embed_hashing(fresh, "content").withColumn("indexed_at", F.current_timestamp())
-    refreshed = kept.select(*COLLECTION_COLUMNS).unionByName(fresh.select(*COLLECTION_COLUMNS))
-    root = collections_root(spark)
-    publish_collection(refreshed, root, "incremental")
-    return open_collection(spark, root, "incremental")
+    ordinal = F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long")
+    start = stored.select(F.coalesce(F.max(ordinal) + 1, F.lit(0))).first()[0]
+    fresh = chunking.assign_chunk_ids(incoming.where(F.col("chunk_index").isNotNull()).join(changed, "contract_id", "left_semi"))
+    fresh = fresh.withColumn("chunk_id", F.concat("contract_id", F.lit("_chunk_"), (ordinal + start).cast("string")))
+    fresh = _embedded(fresh, model_factory)
+    return publish_collection(kept.select(*COLLECTION_COLUMNS).unionByName(fresh.select(*COLLECTION_COLUMNS)), root, name)
+
+
+def current_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every contract in contracts_raw, processed."""
+    return cleaning.clean_contracts(versions.latest_versions(read_table(spark, tables_dir, "contracts_raw", CONTRACTS_RAW)))

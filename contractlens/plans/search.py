@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contractlens.functions.text import clean_text, name_key
-from contractlens.operators import ivf, search, vector_quality
-from contractlens.operators.embedding import embed_hashing
+from contractlens.operators import ivf, keywords, search, vector_quality
+from contractlens.operators.embedding import EmbeddingModel, HashingModel, check_model_matches_collection, embed_hashing, embed_with_model
 from contractlens.operators.knn import is_searchable, knn_join
-from contractlens.plans.indexing import chunk_shared_documents
+from contractlens.plans import vector_index
+from contractlens.plans.indexing import build_index, chunk_shared_documents, collections_root
 from contractlens.session import read_table, reliable_table, work_path
+from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +105,7 @@ def semantic_search_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both vector sets are written to work tables first, so the kNN join's
     sizing pass and its scoring pass read them instead of re-hashing.
     """
-    log = search.validate_requests(_log(spark, tables_dir)).where(F.col("query").isNotNull())
-    log = log.where(F.col("k_effective").between(search.MIN_K, search.MAX_K))
+    log = search.answerable(_log(spark, tables_dir))
     queries = embed_hashing(log.withColumn("_q", clean_text("query")), "_q", "qvec").where(F.col("qvec").isNotNull())
     queries = reliable_table(spark, queries.select("query_id", "qvec", "k_effective"), "hashed-queries")
     chunks = embed_hashing(_collection(spark, tables_dir).drop("embedding", "model"), "content")
@@ -113,6 +116,33 @@ def semantic_search_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.ranked_hits(queries, chunks, vec="qvec", match_model=False)
 
 
+def search_by_text(
+    log: DataFrame, root: str, name: str = DEFAULT_COLLECTION, model_factory: Callable[[], EmbeddingModel] = HashingModel
+) -> DataFrame:
+    """Answer questions from their text alone with the chunks of a published collection.
+
+    ``log`` has query_id, query and k. The questions are cleaned as the contracts
+    were and embedded with ``model_factory``'s model; the collection must hold
+    vectors of that model. Stored vectors are used as they are. A question
+    without a vector, such as an empty one, gets no hits.
+    """
+    spark = log.sparkSession
+    chunks = open_collection(spark, root, name).where(F.col("embedding").isNotNull())
+    if not chunks.isEmpty():
+        check_model_matches_collection(chunks, model_factory())
+    requests = search.answerable(log).select("query_id", "query", "k_effective", clean_text("query").alias("_text"))
+    requests = reliable_table(spark, embed_with_model(requests, "_text", model_factory, "_vector"), "question-vectors")
+    hits = search.ranked_hits(requests.where(F.col("_vector").isNotNull()), chunks, vec="_vector", match_model=False)
+    return search.nest_responses(requests, hits)
+
+
+def search_contracts_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the raw contracts once, then answer every logged question from its text."""
+    root = collections_root(spark)
+    build_index(spark, tables_dir, root, "contracts_by_text")
+    return search_by_text(_log(spark, tables_dir), root, "contracts_by_text")
+
+
 def benchmark_search_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each benchmark text answered with its nearest chunks of the shared documents."""
     chunks = chunk_shared_documents(spark, tables_dir).withColumn(
@@ -216,41 +246,28 @@ def assign_ivf_cells(spark: SparkSession, tables_dir: str, centroids: DataFrame
     return ivf.assign_cells(chunks.where(is_searchable("embedding")), centroids)
 
 
-def build_ivf_index(
-    spark: SparkSession, tables_dir: str, cells: int = 256, model: str = "vec-64-a", spill: int = 8,
-    train_iterations: int = 10,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Train cells, store the collection partitioned by cell; return
-    (centroids, cell-partitioned chunks, cell sizes).
-
-    Each chunk is stored in its ``spill`` nearest cells (see
-    :func:`ivf.assign_spilled`). The index needs good cells, not a converged
-    clustering, so training stops after ``train_iterations`` Lloyd steps."""
-    chunks = search.searchable_chunks(_collection(spark, tables_dir))
-    trained = ivf.train_centroids(_ivf_points(chunks, model), cells, max_iter=train_iterations, converge=False)
-    centroids = reliable_table(spark, trained, "ivf-centroids")
-    cells_of = ivf.assign_spilled(chunks, centroids, spill)
-    stored = chunks.select("chunk_id", "embedding", "model").join(cells_of, "chunk_id")
-    path = work_path(spark, "ivf-chunks")
-    # A few files for each cell: a cell's chunks meet in at most four tasks.
-    stored.repartition("cell", F.pmod(F.xxhash64("chunk_id"), F.lit(4))).write.partitionBy("cell").parquet(path)
-    by_cell = spark.read.parquet(path)
-    sizes = by_cell.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    return centroids, by_cell, sizes
+def publish_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the approximate index of the collection, reopen it, and return the chunks that it reaches."""
+    root = collections_root(spark)
+    vector_index.publish_index(_collection(spark, tables_dir), root)
+    return vector_index.reachable_chunks(vector_index.open_index(spark, root))
 
 
 def knn_search_ivf(
     spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16, spill: int = 8
 ) -> DataFrame:
-    """Approximate k nearest chunks: only chunks in each request's probed cells are scored."""
-    requests, chunks = _checked_inputs(spark, tables_dir)
-    centroids, by_cell, sizes = build_ivf_index(spark, tables_dir, cells, spill=spill)
-    probed = ivf.probe_cells(requests, centroids, probes)
-    probed = reliable_table(spark, probed, "ivf-probes")
-    wanted = [row["cell"] for row in probed.select("cell").distinct().collect()]  # at most one row for each cell
-    hits = ivf.ivf_search(requests, by_cell.where(F.col("cell").isin(wanted)), probed, sizes)
-    payload = chunks.select("chunk_id", "content", "metadata")
-    return hits.join(payload, "chunk_id").select("query_id", "rank", "chunk_id", "content", "score", "metadata")
+    """Index the collection, then answer all valid requests with their approximate k nearest chunks.
+
+    To search an index again without building it, open it and use :func:`vector_index.search_index`.
+    """
+    root = work_path(spark, "search-index")
+    vector_index.publish_index(_collection(spark, tables_dir), root, cells=cells, spill=spill)
+    return vector_index.search_index(vector_index.open_index(spark, root), search.valid_requests(_log(spark, tables_dir)), probes)
+
+
+def keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answerable question's stored chunks that share the most telling words with it."""
+    return keywords.keyword_hits(search.answerable(_log(spark, tables_dir)), _collection(spark, tables_dir))
 
 
 def ann_recall_report(spark: SparkSession, tables_dir: str, cells: int = 256, probes: int = 16) -> DataFrame:
