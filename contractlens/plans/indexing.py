@@ -155,19 +155,18 @@ def embed_chunks_model(
     return embedding.embed_with_model(chunks, "content", model_factory).select("chunk_id", "embedding", "model")
 
 
-def embed_queries_model(
-    spark: SparkSession, tables_dir: str, model_factory: Callable[[], EmbeddingModel] = HashingModel
+def embed_questions(
+    log: DataFrame, collection: DataFrame, model_factory: Callable[[], EmbeddingModel] = HashingModel, text: str = "query"
 ) -> DataFrame:
-    """Questions embedded with the model that embedded the collection.
+    """Add the vectors of questions by the model that embedded a stored collection.
 
-    The collection here is the stored chunks re-embedded with the same model;
-    the model's name and dimension are checked against it before any query is
-    sent.
+    The model's name and dimension are checked against the collection before any
+    question is sent; stored chunks are not embedded again. A collection without
+    vectors fits every model.
     """
-    collection = embed_chunks_model(spark, tables_dir, model_factory)
-    embedding.check_model_matches_collection(collection, model_factory())
-    log = read_table(spark, tables_dir, "search_log").select("query_id", "query")
-    return embedding.embed_with_model(log, "query", model_factory).select("query_id", "embedding", "model")
+    if not collection.where(F.col("embedding").isNotNull()).isEmpty():
+        embedding.check_model_matches_collection(collection, model_factory())
+    return embedding.embed_with_model(log, text, model_factory)
 
 
 def chunking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from contractlens.functions.text import clean_text, name_key
 from contractlens.operators import ivf, keywords, search, vector_quality
-from contractlens.operators.embedding import EmbeddingModel, HashingModel, check_model_matches_collection, embed_hashing, embed_with_model
+from contractlens.operators.embedding import EmbeddingModel, HashingModel, embed_hashing
 from contractlens.operators.knn import is_searchable, knn_join
 from contractlens.plans import vector_index
-from contractlens.plans.indexing import build_index, chunk_shared_documents, collections_root
+from contractlens.plans.indexing import build_index, chunk_shared_documents, collections_root, embed_questions
 from contractlens.session import read_table, reliable_table, work_path
 from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection
 
@@ -128,10 +128,9 @@ def search_by_text(
     """
     spark = log.sparkSession
     chunks = open_collection(spark, root, name).where(F.col("embedding").isNotNull())
-    if not chunks.isEmpty():
-        check_model_matches_collection(chunks, model_factory())
     requests = search.answerable(log).select("query_id", "query", "k_effective", clean_text("query").alias("_text"))
-    requests = reliable_table(spark, embed_with_model(requests, "_text", model_factory, "_vector"), "question-vectors")
+    requests = reliable_table(spark, embed_questions(requests, chunks, model_factory, "_text"), "question-vectors")
+    requests = requests.withColumnRenamed("embedding", "_vector")
     hits = search.ranked_hits(requests.where(F.col("_vector").isNotNull()), chunks, vec="_vector", match_model=False)
     return search.nest_responses(requests, hits)
 
