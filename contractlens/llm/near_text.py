@@ -3,8 +3,9 @@
 Each document's set of five-word shingles gets a signature. Every tree of the
 forest sorts the documents by their own stretch of the signature; documents that
 share a prefix there are candidates. The prefix is shortened until pairs at the
-asked similarity meet in some tree with the asked recall. Candidates are then
-compared exactly, on the sets themselves.
+asked similarity meet in some tree with the asked recall. Signatures tell which
+candidates are alike at all, so that chance meetings do not chain a growing corpus
+into one large group. What is left is compared exactly, on the sets themselves.
 
 Documents with equal sets form a class that is compared once. Words are runs of
 letters and digits, in lower case; a text of fewer than five words has one shingle
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from contractlens.llm import groups, tokens
 
 TREES, LONGEST = 24, 12
+NOISE = 0.15  # how far the similarity of two signatures may be off, about four standard deviations
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, longest: int = LONGEST) -> int:
@@ -38,7 +40,10 @@ def _sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(documents: DataFrame, words: int = 5, length: int = 7, trees: int = TREES) -> DataFrame:
-    """Rows (id, class, prefixes) of the documents that have words: ``class`` digests the set of shingles."""
+    """Rows (id, class, prefixes, signature) of the documents that have words: ``class`` digests the set of shingles.
+
+    ``signature`` keeps one byte of each minimum, enough to estimate similarities.
+    """
     factors = np.random.default_rng(5).integers(1, 2**32, trees * length, dtype=np.uint32) | np.uint32(1)
     shifts = np.random.default_rng(6).integers(0, 2**32, trees * length, dtype=np.uint32)
 
@@ -65,11 +70,64 @@ def signatures(documents: DataFrame, words: int = 5, length: int = 7, trees: int
                         part["doc_id"].take(pa.array(full)),
                         pa.array(digest.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * trees), pa.array(prefix.view(np.int64).ravel())),
+                        pa.array([x.tobytes() for x in low.astype(np.uint8)], pa.binary()),
                     ],
-                    ["id", "class", "prefixes"],
+                    ["id", "class", "prefixes", "signature"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(work, "id long, class long, prefixes array<long>")
+    return documents.select("doc_id", "text").mapInArrow(work, "id long, class long, prefixes array<long>, signature binary")
+
+
+def _signed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Signatures as a matrix of bytes, a row for each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def resembles(similarity: float) -> Callable[[pa.Table], Callable[[slice], np.ndarray]]:
+    """For groups.compare: which signatures agree in at least this share of their places."""
+
+    def prepare(table: pa.Table) -> Callable[[slice], np.ndarray]:
+        signed = _signed(table["signature"])
+
+        def linked(part: slice) -> np.ndarray:
+            places = np.ascontiguousarray(signed[part].T)
+            agree = np.zeros((places.shape[1],) * 2, np.uint16)
+            for place in places:
+                agree += place[:, None] == place[None, :]
+            return agree >= similarity * len(places)
+
+        return linked
+
+    return prepare
+
+
+def candidate_groups(signed: DataFrame, similarity: float) -> DataFrame:
+    """Rows (id, component): documents that may be this similar, joined into groups.
+
+    Those that share a prefix are measured against the first of them, ``low``. Two
+    documents of the asked similarity differ little in how near they are to it. So
+    both are near enough to be joined to it, or neither is close to it; only the ones
+    that are not close need comparing with each other, and large groups of near
+    copies take one comparison for each member.
+    """
+    far = max(0.0, similarity - 0.3)
+    close = far + (1 - similarity) + NOISE
+    met = signed.select("id", F.posexplode("prefixes").alias("tree", "prefix"))
+    least = met.groupBy("tree", "prefix").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = met.join(least, ["tree", "prefix"]).where("id != low").select("id", "low").distinct()
+    own = signed.select("id", "signature")
+    both = pairs.join(own, "id").join(own.select(F.col("id").alias("low"), F.col("signature").alias("other")), "low")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                share = (_signed(batch["signature"]) == _signed(batch["other"])).mean(axis=1)
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["low"], pa.array(share)], ["id", "low", "share"])
+
+    measured = groups.stored(both.select("id", "low", "signature", "other").mapInArrow(work, "id long, low long, share double"), "measured")
+    loose = groups.in_blocks(measured.where(F.col("share") < close).select("id", "low"), ["low"], 256).join(own, "id").withColumn("weight", F.lit(1))
+    links = groups.compare(loose, resembles(similarity - NOISE)).select(F.col("id").alias("a"), F.col("root").alias("b"))
+    return groups.components(measured.where(F.col("share") >= far).select(F.col("id").alias("a"), F.col("low").alias("b")).unionByName(links))
 
 
 def overlaps(similarity: float, words: int) -> Callable[[pa.Table], Callable[[slice], np.ndarray]]:
@@ -122,9 +180,7 @@ def near_texts(documents: DataFrame, similarity: float = 0.8, words: int = 5, re
     classes = signed.groupBy("class").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
     copies = groups.stored(signed.select("class", "id").join(classes.withColumnRenamed("id", "copy_of"), "class").drop("class"), "copies")
     firsts = copies.where("id = copy_of")
-    met = signed.join(firsts.select("id"), "id").select("id", F.posexplode("prefixes").alias("tree", "prefix"))
-    least = met.groupBy("tree", "prefix").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = groups.components(met.join(least, ["tree", "prefix"]).select(F.col("id").alias("a"), F.col("low").alias("b")))
+    candidates = groups.stored(candidate_groups(signed.join(firsts.select("id"), "id"), similarity), "candidates")
     blocks = groups.in_blocks(candidates, ["component"], 256).join(firsts.select("id", "weight"), "id")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     links = groups.stored(groups.compare(blocks.join(texts, "id"), overlaps(similarity, words)), "links")

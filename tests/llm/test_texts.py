@@ -48,6 +48,15 @@ def test_near_texts_match_all_pairs(spark):
     assert near_text.near_texts(rows.limit(0)).count() == 0
 
 
+def test_chance_meetings_do_not_join_groups(spark):
+    one, other = (np.random.default_rng(i).integers(0, 256, 168, dtype=np.uint8) for i in (1, 2))
+    near = other.copy()
+    near[:20] += 1
+    rows = [(i, [7, i], x.tobytes()) for i, x in enumerate([one, one, other, near])]  # all share the first prefix
+    signed = spark.createDataFrame(rows, "id long, prefixes array<long>, signature binary")
+    assert {(r["id"], r["component"]) for r in near_text.candidate_groups(signed, 0.8).collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
+
+
 def test_leaks_with_edits_are_found_and_others_are_not(spark):
     items = [" ".join(words(40)) for _ in range(5)]
     inside = lambda text: " ".join(words(50)) + " " + text + " " + " ".join(words(50))
