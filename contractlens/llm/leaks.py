@@ -1,8 +1,9 @@
-"""Benchmark passages inside documents, by the q-gram lemma and banded alignment.
+"""Benchmark passages inside documents, by the q-gram lemma and furthest-reaching alignment.
 
 A stretch of text that holds a passage with few edits shares many of its character
 q-grams, all on nearby diagonals. Shared q-grams are counted in overlapping diagonal
-bands; regions with as many as the edit budget implies are aligned exactly.
+bands. Where there are as many as the edit budget implies, each exact match is grown to
+both sides as far as every number of edits allows, and the best passage is kept.
 
 Texts are compared as lower-case letters and digits with one space between words, so
 changed case, punctuation or spacing costs no edits.
@@ -25,6 +26,7 @@ GRAM = 12
 LEAST = 64  # bytes of a passage that make a leak; shorter items must be there whole
 SHORTEST = 24  # shorter items are too common to tell
 RATE = 0.05  # edits for each byte
+WORTH = 4  # bytes that an edit must add to a passage that is long enough without it
 BLOCK = 2_000_000  # benchmark characters that are searched for at once
 LEAKS = "doc_id long, item_id long, start int, end int, edits int, item_share double"
 
@@ -69,6 +71,31 @@ def edits(a: bytes, b: bytes, most: int) -> int:
     return min(row.get(len(b), far), far)
 
 
+def reach(a: bytes, b: bytes, more: int) -> np.ndarray:
+    """For 0, 1, ... edits: how far a start of ``a`` can match a start of ``b``, as bytes of both.
+
+    Ends where even ``more`` bytes without edits would not make up for the edits.
+    """
+    far, found = {0: 0}, []  # by diagonal, the place in a
+    for wrong in range(len(a) + 1):
+        if wrong:
+            far = {k: max(far.get(k, -1) + 1, far.get(k - 1, 0), far.get(k + 1, -1) + 1) for k in range(-wrong, wrong + 1)}
+        for k, i in far.items():
+            i = min(i, len(a), len(b) - k)
+            while a[i : i + 16] == b[i + k : i + k + 16] and i + 16 <= len(a) and i + k + 16 <= len(b):
+                i += 16
+            while i < len(a) and i + k < len(b) and a[i] == b[i + k]:
+                i += 1
+            far[k] = i
+        k = max(far, key=lambda k: (far[k], -abs(k)))
+        if wrong > np.ceil(RATE * (more + far[k])):
+            break
+        found.append((far[k], far[k] + k))
+        if far[k] == len(a):
+            break
+    return np.array(found)
+
+
 class Passages:
     """The q-grams of benchmark items, to look documents up in."""
 
@@ -106,14 +133,14 @@ class Passages:
             order = np.lexsort((at, band, item, row))
             a, t, r, i, b = (x[order] for x in (at, there, row, item, band))
             new = np.ones(len(a), bool)
-            new[1:] = (r[1:] != r[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1]) | (a[1:] - a[:-1] > LEAST // 2)
+            new[1:] = (r[1:] != r[:-1]) | (i[1:] != i[:-1]) | (b[1:] != b[:-1]) | (a[1:] - a[:-1] > LEAST)
             start = np.flatnonzero(new)
             end = np.append(start[1:], len(a))
             need = np.maximum(1, np.minimum(size[order][start], LEAST) - GRAM + 1 - GRAM * budget[order][start])
             for lo, hi in zip(start[end - start >= need], end[end - start >= need], strict=True):
-                leak = self._aligned(plain, rows[r[lo] : r[lo] + 2], a[lo:hi], t[lo:hi], int(i[lo]))
-                if leak and (old := found.get((int(r[lo]), int(i[lo])), (0, 0, 0, -1.0)))[3] < leak[3]:
-                    found[int(r[lo]), int(i[lo])] = leak
+                pair = int(r[lo]), int(i[lo])
+                if leak := self._grown(plain, rows[r[lo] : r[lo] + 2], a[lo:hi], t[lo:hi], pair[1], found.get(pair)):
+                    found[pair] = leak
         if not found:
             return []
         data, ends = tokens.text_bytes(texts)
@@ -122,23 +149,36 @@ class Passages:
             (r, int(self.ids[i]), *(int(points[place[x]] - points[ends[r]]) for x in (lo, hi - 1)), wrong, share) for (r, i), (lo, hi, wrong, share) in sorted(found.items())
         ]
 
-    def _aligned(self, plain: np.ndarray, row: np.ndarray, at: np.ndarray, there: np.ndarray, item: int) -> tuple[int, int, int, float] | None:
-        """The region of some shared q-grams, if it is long enough and within its edit budget."""
-        lo, hi = int(there.min()), int(there.max()) + GRAM
-        a, b = int(at[there.argmin()]), int(at[there.argmax()]) + GRAM
+    def _grown(self, plain: np.ndarray, row: np.ndarray, at: np.ndarray, there: np.ndarray, item: int, best: tuple | None) -> tuple[int, int, int, float] | None:
+        """The longest passage around any exact match of some shared q-grams, or ``best`` if none is longer."""
         first, last = int(self.rows[item]), int(self.rows[item + 1])
-        if last > first and self.plain[last - 1] == 32:
-            last -= 1
-        if last - first < SHORTEST or b <= a:
-            return None
-        whole = last - first < LEAST
-        if whole:
-            a, b, lo, hi = max(int(row[0]), a - (lo - first)), min(int(row[1]), b + last - hi), first, last
-        if hi - lo < min(LEAST, last - first):
-            return None
-        most = int(np.ceil(RATE * (hi - lo)))
-        wrong = edits(self.plain[lo:hi].tobytes(), plain[a:b].tobytes(), most)
-        return (a, b, wrong, min(1.0, (hi - lo) / (last - first))) if wrong <= most else None
+        size = last - first - int(last > first and self.plain[last - 1] == 32)  # closing punctuation may be missing
+        if size < SHORTEST:
+            return best
+        low, high = max(first, int(there.min()) - LEAST), min(last, int(there.max()) + GRAM + LEAST)
+        most = int(np.ceil(RATE * (high - low)))
+        order = np.lexsort((there, at - there))
+        at, there = at[order], there[order]
+        start = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(there) != 1)))
+        end = np.append(start[1:], len(at)) - 1
+        for k in np.argsort(start - end, kind="stable"):  # longest first
+            a, b, lo, hi = int(at[start[k]]), int(at[end[k]]) + GRAM, int(there[start[k]]), min(last, int(there[end[k]]) + GRAM)
+            if best and best[0] <= a and b <= best[1]:
+                continue
+            b = a + hi - lo
+            left = reach(self.plain[low:lo].tobytes()[::-1], plain[max(int(row[0]), a - (lo - low) - most) : a].tobytes()[::-1], high - lo)
+            right = reach(self.plain[hi:high].tobytes(), plain[b : min(int(row[1]), b + high - hi + most)].tobytes(), hi - lo + int(left[-1, 0]))
+            length = hi - lo + left[:, :1] + right[:, 0]
+            wrong = np.arange(len(left))[:, None] + np.arange(len(right))
+            fits = (length >= min(LEAST, size)) & (wrong <= np.ceil(RATE * length))
+            if not fits.any():
+                continue
+            x, y = np.unravel_index(np.where(fits, length - WORTH * wrong, -len(self.plain) * WORTH).argmax(), fits.shape)
+            share = min(1.0, int(length[x, y]) / size)
+            if not best or share > best[3]:
+                a, b, lo, hi = a - int(left[x, 1]), b + int(right[y, 1]), lo - int(left[x, 0]), hi + int(right[y, 0])
+                best = a, b, edits(self.plain[lo:hi].tobytes(), plain[a:b].tobytes(), int(wrong[x, y])), share
+        return best
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

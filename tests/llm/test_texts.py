@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contractlens.llm import leaks, main_text, near_text, packing, private_data, quality, token_lengths, tokens, toxicity
@@ -70,6 +71,16 @@ def test_leaks_with_edits_are_found_and_others_are_not(spark):
     assert leaks.find_leaks(rows, benchmark.limit(0)).count() == 0 == leaks.find_leaks(rows.limit(0), benchmark).count()
 
 
+def test_leaks_beside_a_replaced_phrase_are_found():
+    rng = random.Random(7)
+    item = "".join(rng.choices("abcdefghijklmnopqrst", k=200))
+    for phrase, least in (("?" * 15, 90), ("u" * 15, 90), ("u" * 40, 75)):  # made-up damage to a copied text
+        half = (200 - len(phrase)) // 2
+        [(*_, wrong, share)] = leaks.Passages([1], [item]).find(pa.array(["vw " * 30 + item[:half] + phrase + item[half + len(phrase) :] + " xy" * 30]))
+        assert share * 200 >= least and wrong <= np.ceil(leaks.RATE * share * 200)
+    assert leaks.Passages([1], [item]).find(pa.array(["vw " * 30 + item[:50] + "u" * 100 + item[150:]])) == []
+
+
 def test_edit_distance_within_a_band():
     assert [leaks.edits(b"kitten", b"sitting", most) for most in (3, 2)] == [3, 3]
     assert leaks.edits(b"abc", b"", 1) == 2 and leaks.edits(b"ab", b"b", 1) == 1
