@@ -81,6 +81,15 @@ def test_leaks_beside_a_replaced_phrase_are_found():
     assert leaks.Passages([1], [item]).find(pa.array(["vw " * 30 + item[:50] + "u" * 100 + item[150:]])) == []
 
 
+def test_leaks_with_an_edit_near_an_end_are_found():
+    rng = random.Random(8)
+    for size in (40, 63, 64, 70, 87):
+        item = "".join(rng.choices("abcdefghijklmnopqrst", k=size))
+        for at in (0, 2, 9, 11, size - 10, size - 1):
+            copy = "vw " * 30 + item[:at] + "z" + item[at + 1 :] + " xy" * 30  # one made-up typing error
+            assert [x[1] for x in leaks.Passages([1], [item]).find(pa.array([copy]))] == [1]
+
+
 def test_edit_distance_within_a_band():
     assert [leaks.edits(b"kitten", b"sitting", most) for most in (3, 2)] == [3, 3]
     assert leaks.edits(b"abc", b"", 1) == 2 and leaks.edits(b"ab", b"b", 1) == 1
