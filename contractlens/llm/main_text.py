@@ -36,21 +36,34 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login masthead menu"
     " modal nav navbar navigation newsletter notice outbrain paywall popup promo related share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Before such a word they tell what a layout has, not what the element is: "has-sidebar".
+LAYOUT_WORDS = frozenset("has with no without".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+_SENTENCE = re.compile(r"""[.!?\u2026\u3002]["'\u201d\u00bb)]*$""")
+
+
 def _aside(tag: str, rest: str, in_article: bool) -> bool:
-    if tag in SIDE_TAGS or tag == "header" and not in_article:
-        return True
+    return tag in SIDE_TAGS or tag == "header" and not in_article or tag not in ("html", "body", "article", "main") and re.search(r"\shidden\b", rest) is not None
+
+
+def _named_aside(tag: str, rest: str) -> bool:
     if not rest or tag in ("html", "body", "article", "main"):
         return False
-    return any(word.lower() in SIDE_WORDS for names in _NAMES.findall(rest) for word in _WORD.findall(names)) or re.search(r"\shidden\b", rest) is not None
+    for names in _NAMES.findall(rest):
+        for name in names.split():
+            said = [word.lower() for word in _WORD.findall(name)]
+            if any(word in SIDE_WORDS and before not in LAYOUT_WORDS for before, word in zip(["", *said], said, strict=False)):
+                return True
+    return False
 
 
 def extract_main_text(html: str) -> str:
     """The blocks of a page's main text, joined by line breaks; empty if there is none."""
     parent, tags, aside, article = [-1], ["html"], [False], [-1]  # by element, in page order; article: the one around it
+    named = [False]  # by its class, id or role not the article, unless it turns out to hold it
     blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
     stack, depth = [0], {"html": 1}
     text: list[str] = []
@@ -104,16 +117,59 @@ def extract_main_text(html: str) -> str:
         top = stack[-1]
         parent.append(top)
         tags.append(tag)
-        aside.append(aside[top] or _aside(tag, found["rest"], article[top] >= 0))
+        side = not aside[top] and _named_aside(tag, found["rest"])
+        aside.append(aside[top] or _aside(tag, found["rest"], article[top] >= 0) or side and tag in INLINE)
+        named.append(side and tag not in INLINE)
         article.append(article[top] if article[top] >= 0 or tag not in ("article", "main") else len(tags) - 1)
         if not found["rest"].endswith("/"):
             stack.append(len(tags) - 1)
             depth[tag] = depth.get(tag, 0) + 1
     said(html[at:])
     flush()
+    if any(named):
+        out = _left_out(parent, tags, aside, named, blocks)
+        blocks = [x for x in blocks if not out[x[0]]]
     return "\n".join(block for element, block, _ in _kept(parent, tags, article, blocks))
 
 
+def _left_out(parent: list[int], tags: list[str], aside: list[bool], named: list[bool], blocks: list[tuple[int, str, int]]) -> list[bool]:
+    """The elements that are not the article by name, but for those around the article.
+
+    That is the longest <article> or <main>, outside of named elements if there is one
+    there. On pages without, it is a named element with nearly all text in paragraphs.
+    """
+    around = [0] * len(tags)  # the nearest named element, or the page
+    for i in range(1, len(tags)):
+        around[i] = i if named[i] else around[parent[i]]
+    own, prose = [0] * len(tags), [0] * len(tags)
+    for element, block, linked in blocks:
+        own[element] += len(block) - linked
+        if tags[element] in PARAGRAPHS:
+            prose[around[element]] += len(block) - linked
+    for i in range(len(tags) - 1, 0, -1):
+        if not named[i]:
+            own[parent[i]] += own[i]
+    marked = [i for i, tag in enumerate(tags) if tag in ("article", "main") and own[i] and not aside[i]]
+    if marked:
+        chief = max(marked, key=lambda i: (not around[i], own[i]))
+    else:
+        chief, others = max(range(len(tags)), key=prose.__getitem__), 0
+        x = chief
+        while x > 0:
+            x = around[parent[x]]
+            others += prose[x]
+        if prose[chief] <= 4 * others:
+            chief = 0
+    holds = set()
+    while chief > 0:
+        holds.add(chief)
+        chief = parent[chief]
+    out = [False] * len(tags)
+    for i in range(1, len(tags)):
+        out[i] = out[parent[i]] or named[i] and i not in holds
+    return out
+
+
 def _kept(parent: list[int], tags: list[str], article: list[int], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """The blocks in the best container and in siblings that read like it."""
     if not blocks:

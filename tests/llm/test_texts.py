@@ -108,6 +108,16 @@ def test_main_text_leaves_out_all_but_the_article():
     assert main_text.extract_main_text("1 < 2") == "1 < 2"  # no tag begins there
 
 
+def test_main_text_inside_a_wrapper_named_after_a_side_part():
+    side = "<div class=comments><article class=comment><p>no, no</p></article></div><div class=sidebar><p>no</p></div>"
+    for name in ("wrap has-sidebar", "with-comments", "sidebar-layout", "hasSidebar"):
+        for inner in ("<article><p>One.</p><p>Two.</p></article>", "<main><p>One.</p><p>Two.</p></main>"):
+            assert main_text.extract_main_text(f"<body><div class='{name}'><div>{inner}</div>{side}</div>") == "One.\nTwo."
+        story = "<p>One, two and three.</p><p>Four, five and six.</p>"
+        page = f"<body><nav>no</nav><div class='{name}'>{story}<div class=comments><p>no</p></div></div><footer>no</footer>"
+        assert main_text.extract_main_text(page) == "One, two and three.\nFour, five and six."
+
+
 def test_main_texts_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>a</article>"), (2, "u", "<article>a</article>")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in main_text.main_texts(pages).collect()) == ["", "a", "a"]
