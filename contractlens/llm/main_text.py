@@ -2,8 +2,8 @@
 
 Each paragraph earns points for its length and commas and passes them to the elements
 around it, nearer ones getting more. An element's points are discounted by the share
-of its text that is links. The best container is kept, with siblings that read like
-it; navigation, notices, adverts, forms and comments are left out beforehand.
+of its text that is links. The best container is kept, with all other prose beside it
+and around it; navigation, notices, adverts, forms and comments are left out beforehand.
 """
 
 from __future__ import annotations
@@ -171,7 +171,7 @@ def _left_out(parent: list[int], tags: list[str], aside: list[bool], named: list
 
 
 def _kept(parent: list[int], tags: list[str], article: list[int], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """The blocks in the best container and in siblings that read like it."""
+    """The blocks in the best container, and prose with few links beside it or beside what it lies in."""
     if not blocks:
         return []
     points, size, links = [0.0] * len(tags), [0] * len(tags), [0] * len(tags)
@@ -192,12 +192,20 @@ def _kept(parent: list[int], tags: list[str], article: list[int], blocks: list[t
     best = max(range(len(tags)), key=scores.__getitem__)
     if article[best] >= 0:  # what the page itself marks as its article is kept whole
         best = article[best]
+    around, x = set(), best
+    while x > 0 and tags[best] not in ("article", "main", "body"):
+        x = parent[x]
+        around.add(x)
+    prose = [False] * len(tags)
+    for element, block, _ in blocks:
+        prose[element] |= tags[element] in PARAGRAPHS or _SENTENCE.search(block) is not None
+    for i in range(len(tags) - 1, 0, -1):
+        prose[parent[i]] |= prose[i]
     inside = [False] * len(tags)
     for i in range(len(tags)):
-        beside = best and parent[i] == parent[best] and size[i] and tags[best] not in ("article", "main", "body")
-        like = beside and links[i] < 0.25 * size[i] and (tags[i] in PARAGRAPHS or scores[i] >= max(5, 0.2 * scores[best]))
+        like = parent[i] in around and i not in around and links[i] < 0.25 * size[i] and (prose[i] or scores[i] >= max(5, 0.2 * scores[best]))
         inside[i] = i == best or like or (i > 0 and inside[parent[i]])
-    return [x for x in blocks if inside[x[0]]]
+    return [x for x in blocks if inside[x[0]] or x[0] in around and x[2] < 0.25 * len(x[1]) and _SENTENCE.search(x[1])]
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -118,6 +118,15 @@ def test_main_text_inside_a_wrapper_named_after_a_side_part():
         assert main_text.extract_main_text(page) == "One, two and three.\nFour, five and six."
 
 
+def test_main_text_keeps_short_sections():
+    long = "<p>" + "One, two, three, four, five, six and seven. " * 8 + "</p>"
+    links = "<div><ul><li><a href=x>no</a><li><a href=y>no</a></ul></div>"
+    for open_, close in (("<div>", "</div>"), ("<section><div>", "</div></section>")):
+        page = f"<body>{links}<div>{open_}<h1>Title</h1>{long * 4}{close}{open_}<h2>More</h2><p>A short end.</p>{close}{open_}Last words.{close}</div>{links}"
+        assert main_text.extract_main_text(page).split("\n")[5:] == ["More", "A short end.", "Last words."]
+        assert main_text.extract_main_text(page).startswith("Title\nOne, two")
+
+
 def test_main_texts_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>a</article>"), (2, "u", "<article>a</article>")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in main_text.main_texts(pages).collect()) == ["", "a", "a"]
