@@ -30,7 +30,8 @@ BASE = {
 }
 #: What a text must hold for a kind to occur, as a quick test.
 SIGNS = {"email": "@", "phone": "+"}
-GENERATORS = {"number": r"[(]?[0-9](?:[\x20()./-]?[0-9]){6,30}+", "secret": r"[A-Za-z0-9_/+=-]{16,}+"}
+#: Digits of a number may have up to three separators between them, as in "(212) 555-1234", but no full stop with a space, which ends a sentence.
+GENERATORS = {"number": r"[(]?[0-9](?:(?:[\x20()/-]{0,3}|[)]?[.])[0-9]){6,30}+", "secret": r"[A-Za-z0-9_/+=-]{16,}+"}
 KINDS = [*BASE, *GENERATORS]
 BEFORE = 24  # characters before a candidate that count as its context
 CUES = [
@@ -114,7 +115,7 @@ def _features(said: Column, before: Column) -> Column:
 
 
 def _examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
-    """Labelled candidates (kind, said, before, label) built from templates with pseudo-random digits and letters."""
+    """Labelled candidates (id, kind, said, before, label): what the generators propose in texts built from templates with pseudo-random digits and letters."""
     digits = F.lpad(F.pmod(F.xxhash64("id"), F.lit(10**18)).cast("string"), 18, "7")
     code = F.sha2(F.col("id").cast("string"), 256)
     d = lambda at, n: F.substring(digits, at, n)
@@ -137,13 +138,17 @@ def _examples(spark: SparkSession, rows: int = 6000) -> DataFrame:
     pick = F.pmod(F.col("id"), F.lit(len(made))).cast("int")
     turn = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(12)).cast("int")
     choose = lambda k: F.get(F.array(*(k(*x) for x in made)), pick)
-    return spark.range(0, rows, 1, 2).select(
+    texts = spark.range(0, rows, 1, 2).select(
         "id",
         choose(lambda kind, *_: F.lit(kind)).alias("kind"),
-        choose(lambda _k, _c, said, _l: said).alias("said"),
-        choose(lambda _k, cues, *_: F.get(F.array(*map(F.lit, cues)), turn % len(cues))).alias("before"),
+        choose(lambda _k, _c, said, _l: said).alias("made"),
+        choose(lambda _k, cues, *_: F.get(F.array(*map(F.lit, cues)), turn % len(cues))).alias("cue"),
         choose(lambda *x: F.lit(float(x[-1]))).alias("label"),
     )
+    text = F.concat("cue", "made", F.lit(", and"))
+    found = reduce(lambda rest, kind: F.when(F.col("kind") == kind, _found(text, kind, GENERATORS[kind])).otherwise(rest), GENERATORS, F.lit(None))
+    whole = F.contains("x.said", "made").cast("double")  # a part of a number is no find
+    return texts.withColumn("x", F.explode(found)).select("id", "kind", "x.said", "x.before", (F.col("label") * whole).alias("label"))
 
 
 def _tree(lines: list[str]) -> Callable[[Column], Column]:

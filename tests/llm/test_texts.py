@@ -217,6 +217,15 @@ def test_private_data_matches_plain_patterns(spark):
     assert rows[6]["safe"].startswith('token = "[SECRET]') and rows[7]["safe"] == "tel. [NUMBER]"
 
 
+def test_phone_numbers_with_an_area_code_in_brackets_are_found_whole(spark):
+    made_up = ["call me at (212) 555-1234, or", "tel. (415) 555-0199", "Phone: (303) 555-7788. 20 people"]  # numbers made up for the test
+    rows = private_data.find_private_data(docs(spark, made_up))
+    safe = [r["safe"] for r in rows.select(private_data.redact(rows["text"], rows["spans"]).alias("safe")).collect()]
+    assert safe == ["call me at [NUMBER], or", "tel. [NUMBER]", "Phone: [NUMBER]. 20 people"]
+    made = private_data._examples(spark, 1200)
+    assert made.where("kind = 'number' and label = 1 and said like '(___) ___-____'").count() == 100
+
+
 def test_maximal_segments_are_disjoint_and_hold_the_best():
     for _ in range(200):
         weights = np.array(random.choices([-2.0, -1.0, 0.5, 1.0, 3.0], k=25))
