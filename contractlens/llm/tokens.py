@@ -8,10 +8,12 @@ A null text counts as an empty one.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -160,27 +162,38 @@ def _ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+@lru_cache(maxsize=1)
+def _added(path: str) -> dict[str, int]:
+    """Ids of the tokens that a vocabulary has beside its ranks, from the tokenizer file (.json) next to it, if there is one."""
+    path = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=1)
 def subword_encoder(path: str) -> Callable[[str], list[int]]:
     """Byte-level BPE ids of a text, from a vocabulary file of ranks (.tiktoken).
 
-    The strings of special tokens are ordinary text.
+    Where a text holds the string of an added token, such as <|endoftext|>, it has that token's id.
     """
     import tiktoken
 
-    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=_ranks(path), special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=_ranks(path), special_tokens=_added(path))
+    return partial(encoding.encode, allowed_special="all") if _added(path) else encoding.encode_ordinary
 
 
 def sentence_closers(path: str) -> np.ndarray:
     """For each id, whether its text ends with a full stop, question or exclamation mark, or has a line break."""
-    closes = np.zeros(max(_ranks(path).values()) + 1, bool)
+    closes = np.zeros(max([*_ranks(path).values(), *_added(path).values()]) + 1, bool)
     for piece, rank in _ranks(path).items():
         closes[rank] = piece[-1:] in (b".", b"!", b"?") or b"\n" in piece
     return closes
 
 
-#: A space before a visible ASCII character begins a new piece, so a text may be cut there.
-_CUT = re.compile(r" (?=[!-~])")
+#: A space before a visible ASCII character begins a new piece, so a text may be cut there. Not before "<", which may begin an added token.
+_CUT = re.compile(r" (?=[!-;=-~])")
 
 
 def subword_ids(encode: Callable[[str], list[int]], text: str, size: int = 1 << 18) -> np.ndarray:

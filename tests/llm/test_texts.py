@@ -142,9 +142,10 @@ def test_subword_ids_match_the_tokenizer_file(texts):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encode = tokens.subword_encoder(vocabulary())
-    for text in texts[1:]:
+    assert encode("<|endoftext|>") == [50256]
+    ends = ["a.  <|endoftext|>  b<|endoftext|><|endoftext|>\n\n<|endoftext|", "one two  <|endoftext|> " * 200]
+    for text in texts[1:] + ends:
         assert tokens.subword_ids(encode, text, 500).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
