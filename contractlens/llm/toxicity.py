@@ -38,10 +38,9 @@ class Weights:
     """Weights by the exact hash of a unit."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        strongest_last = np.argsort(np.abs(values), kind="stable")
-        self.keys, self.values = np.append(keys[strongest_last], np.uint64(0)), np.append(values[strongest_last], np.float32(0))
-        self.slots = np.full(1 << 21, len(keys), np.int32)
-        self.slots[self.keys[:-1] >> np.uint64(43)] = np.arange(len(keys))
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], np.float32(0))
+        self.slots = np.searchsorted(self.keys[:-1], np.arange(1 << 21, dtype=np.uint64) << np.uint64(43)).astype(np.int32)  # the first key of each
 
     def __call__(self, units: np.ndarray) -> np.ndarray:
         """Weight of each word, that of its longest known unit, less the drift. A word said again at once adds nothing."""
@@ -49,6 +48,12 @@ class Weights:
         for level in units:
             at = self.slots[level >> np.uint64(43)]
             np.copyto(weight, self.values[at], where=self.keys[at] == level)
+            more = np.flatnonzero(self.keys[at] < level)
+            while len(more):  # later keys of the same slot
+                at[more] += 1
+                same = more[self.keys[at[more]] == level[more]]
+                weight[same] = self.values[at[same]]
+                more = more[self.keys[at[more]] < level[more]]
         weight[1:][units[-1][1:] == units[-1][:-1]] = 0
         return weight - np.float32(DRIFT)
 

@@ -227,6 +227,15 @@ def test_phone_numbers_with_an_area_code_in_brackets_are_found_whole(spark):
     assert made.where("kind = 'number' and label = 1 and said like '(___) ___-____'").count() == 100
 
 
+def test_every_learned_weight_is_found():
+    keys = np.random.default_rng(3).integers(1, 2**63, 100_000, dtype=np.uint64) * np.uint64(2)
+    keys[:5] = np.arange(7, 12, dtype=np.uint64)  # all in one slot
+    values = np.arange(1, len(keys) + 1, dtype=np.float32)
+    weights = toxicity.Weights(keys, values)
+    assert (weights(keys[None]) == values - np.float32(toxicity.DRIFT)).all()
+    assert (weights(keys[None, 5:] + np.uint64(1)) == -np.float32(toxicity.DRIFT)).all()
+
+
 def test_maximal_segments_are_disjoint_and_hold_the_best():
     for _ in range(200):
         weights = np.array(random.choices([-2.0, -1.0, 0.5, 1.0, 3.0], k=25))
