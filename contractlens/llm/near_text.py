@@ -1,9 +1,9 @@
-"""Joining documents whose sets of word runs overlap, by a MinHash LSH forest.
+"""Joining documents whose sets of word runs overlap, by banded MinHash signatures.
 
-Each document's set of five-word shingles gets a signature. Every tree of the
-forest sorts the documents by their own stretch of the signature; documents that
-share a prefix there are candidates. The prefix is shortened until pairs at the
-asked similarity meet in some tree with the asked recall. Signatures tell which
+Each document's set of five-word shingles gets a signature, whose stretches (trees)
+are hashed to one key each; documents that share a key are candidates. Stretches are
+as long as they may be for pairs at the asked similarity to meet in some tree with
+the asked recall. Signatures tell which
 candidates are alike at all, so that chance meetings do not chain a growing corpus
 into one large group. What is left is compared exactly, on the sets themselves.
 
