@@ -7,12 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contractlens.llm import lattice, leaks, main_text, near_text, packing, private_data, quality, token_lengths, toxicity, url_rules
-from contractlens.session import read_table, ship_package
+from contractlens.llm import (
+    lattice,
+    leaks,
+    main_text,
+    near_text,
+    packing,
+    private_data,
+    quality,
+    token_files,
+    token_lengths,
+    toxicity,
+    url_rules,
+    whitening,
+)
+from contractlens.session import read_table, ship_package, work_path
 
 #: (host, path, verdict) of the crawl's url policy.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 TOXIC, GOOD = 0.7, 0.3  # least scores for label 1
+END_OF_DOCUMENT = 2  # id that ends a document in the token files
 
 
 def vocabulary(folder: str | None = None) -> str:
@@ -99,3 +113,21 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), vocabulary())
     length = (F.octet_length("ids") / 4).cast("long")
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the word-level ids of all documents to token files, and say what these hold of each document.
+
+    The vocabulary is ``word_bpe_49k.json`` of a folder of tokenizers, by default that of TOKENIZER_DIR.
+    """
+    ship_package(spark)
+    target = work_path(spark, "token-files")
+    tokenizer = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer, END_OF_DOCUMENT, target)
+    return token_files.read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector on the four leading components. A ``deviation`` too large for a long is null."""
+    ship_package(spark)
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
