@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 128
-LIMIT = 24  # bits; a code and its offset in a byte must fit into 32
+LIMIT = 24  # bits; a code's place and length in the table for decoding must fit into 32
 
 
 def code_lengths(counts: np.ndarray, limit: int = 16) -> np.ndarray:
@@ -55,8 +55,8 @@ class Code:
         room = 1 << (self.limit - lengths[order])  # how many words of ``limit`` bits begin with the code
         self.words = np.zeros(len(lengths), np.uint64)
         self.words[order] = (np.cumsum(room) - room) >> (self.limit - lengths[order])
-        self.table = np.zeros(1 << self.limit, np.uint32)
-        self.table[: room.sum()] = np.repeat(order, room)
+        self.table = np.zeros(1 << self.limit, np.uint32)  # id and, in the last five bits, length of the code that each word begins with
+        self.table[: room.sum()] = np.repeat(order << 5 | lengths[order], room)
 
     def pack(self, ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Pack rows of ids, given end to end with their n + 1 offsets.
@@ -97,14 +97,20 @@ class Code:
         order = np.argsort(-size, kind="stable")
         place, to, size = place[order], to[order], size[order]
         going = np.searchsorted(-size, -np.arange(BLOCK), side="left")  # blocks with an id at each step
-        data = np.append(packed, np.zeros(4, np.uint8)).astype(np.uint32)
-        window = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]  # the 32 bits from each byte on
-        ids, rest = np.empty(int(count.sum()), np.uint32), np.uint32(32 - self.limit)
+        data = np.append(packed, np.zeros(8, np.uint8)).astype(np.uint64)
+        window = np.zeros(len(packed) + 1, np.uint64)  # the 64 bits from each byte on
+        for byte in range(8):
+            window |= data[byte : byte + len(window)] << np.uint64(56 - 8 * byte)
+        ids, rest, last = np.empty(int(count.sum()), np.uint32), np.uint64(64 - self.limit), np.uint32(31)
+        together = (64 - 7) // self.limit  # ids that a window is sure to hold
         for step, k in enumerate(going):
             if not k:
                 break
-            at = place[:k]
-            found = self.table[window[at >> 3] << (at & 7).astype(np.uint32) >> rest]
-            ids[to[:k] + step] = found
-            at += self.lengths[found]
+            if step % together == 0:
+                bits_left = window[place[:k] >> 3] << (place[:k] & 7).astype(np.uint64)
+            found = self.table[bits_left[:k] >> rest]
+            ids[to[:k] + step] = found >> np.uint32(5)
+            size = found & last
+            bits_left = bits_left[:k] << size
+            place[:k] += size
         return ids

@@ -41,12 +41,12 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of about IDS ids; a longer document makes its own."""
+def _portions(batch: pa.RecordBatch, size: int = IDS) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of about ``size`` ids; a longer document makes its own."""
     ends = np.cumsum(batch["n_tokens"].to_numpy())
     lo = 0
     while lo < batch.num_rows:
-        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + IDS, side="right")))
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + size, side="right")))
         yield batch.slice(lo, hi - lo)
         lo = hi
 
@@ -86,7 +86,7 @@ def count_ids(encoded: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for whole in batches:
-            for batch in _portions(whole):
+            for batch in _portions(whole, 8 * IDS):
                 found = np.bincount(_ids_of(batch)[0], minlength=len(total))
                 found[: len(total)] += total
                 total = found
