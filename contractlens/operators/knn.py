@@ -12,6 +12,10 @@ only each request's local top-k leave the task. A final window ranks the
 union per request; its rank bound is a literal, so Spark applies it as a
 partial ``WindowGroupLimit`` before that shuffle.
 
+A batch of few requests needs no blocks: :func:`knn_scan` sends the requests to the
+tasks that read the vectors. Each task keeps its best items for each request, so no
+vector is shuffled.
+
 Ordering is by the score rounded to 6 decimals, then the item id, which makes
 ties (duplicate vectors) deterministic.
 """
@@ -19,6 +23,7 @@ ties (duplicate vectors) deterministic.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +42,8 @@ _MARGIN = 2e-6
 _NO_SCORE = 1e300
 # Requests scored at once inside a task, bounding the score matrix in memory.
 _SUB_BLOCK = 256
+# Requests that may travel with each task: 10,000 vectors of 64 values take 5 MB.
+MOST_SENT_VALUES = 640_000
 
 
 def is_searchable(vec: Column | str, dimension: int = DIMENSION) -> Column:
@@ -221,6 +228,11 @@ def knn_join(
 
     if dedupe:
         local = local.dropDuplicates([req_id, item_id] + ([group_col] if group_col else []))
+    return _ranked(local, req_id, item_id, group_col, max_k)
+
+
+def _ranked(local: DataFrame, req_id: str, item_id: str, group_col: str | None, max_k: int) -> DataFrame:
+    """The best of what tasks have found for each request, ranked from 1."""
     rank_id = group_col or item_id
     if group_col:
         # One row per (request, group): the best over blocks.
@@ -234,3 +246,61 @@ def knn_join(
     if group_col:
         cols.append(group_col)
     return ranked.select(*cols, item_id, "score")
+
+
+def few_requests(requests: DataFrame, vec: str) -> pd.DataFrame | None:
+    """All requests as a pandas table, if their vectors are few enough to travel with each task, else None."""
+    size = requests.select(F.size(vec)).first()
+    most = MOST_SENT_VALUES // max(1, size[0] if size else 1)
+    rows = requests.limit(most + 1).toPandas()
+    return rows if len(rows) <= most else None
+
+
+def _scan_scorer(reqs: pd.DataFrame, match: list[str], score, req_id: str, item_id: str, out_cols: list[str]):
+    asked = dict(list(reqs.groupby(match))) if match else {(): reqs}
+
+    def best(found: pd.DataFrame) -> pd.DataFrame:
+        order = found.assign(_r=found["score"].fillna(_NO_SCORE).round(6)).sort_values([req_id, "_r", item_id], kind="stable")
+        return order[order.groupby(req_id).cumcount() < order["_k"]][out_cols]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[pd.DataFrame] = []
+        for frame in batches:
+            for key, items in frame.groupby(match) if match else [((), frame)]:
+                if key in asked and len(items):
+                    kept.append(score(asked[key], items))
+            if len(kept) > 8:  # a task holds a few lists of hits, however many vectors it reads
+                kept = [best(pd.concat(kept, ignore_index=True))]
+        if kept:
+            yield best(pd.concat(kept, ignore_index=True))
+
+    return run
+
+
+def knn_scan(
+    requests: pd.DataFrame,
+    items: DataFrame,
+    *,
+    req_id: str,
+    req_vec: str,
+    req_k: str,
+    item_id: str,
+    item_vec: str,
+    match: list[str] | None = None,
+) -> DataFrame:
+    """As :func:`knn_join`, for few requests (see :func:`few_requests`): (req_id, rank, item_id, score).
+
+    Items are scored where they are read. Only each task's hits are shuffled, at
+    most k for each request.
+    """
+    spark = items.sparkSession
+    ship_package(spark)
+    match = list(match or [])
+    reqs = requests[[*match, req_id, req_vec, req_k]].rename(columns={req_k: "_k"}).dropna(subset=match)
+    id_type = items.schema[item_id].dataType
+    fields = [T.StructField(req_id, T.LongType()), T.StructField("_k", T.IntegerType()), T.StructField(item_id, id_type), T.StructField("score", T.DoubleType())]
+    out_cols = [f.name for f in fields]
+    most = int(reqs["_k"].max()) if len(reqs) else 0
+    score = _block_scorer(req_id, req_vec, "_k", item_id, item_vec, None, most, False, out_cols)
+    local = items.select(*match, item_id, item_vec).mapInPandas(_scan_scorer(reqs, match, score, req_id, item_id, out_cols), T.StructType(fields))
+    return _ranked(local.withColumn("score", F.coalesce("score", F.lit(float("nan")))), req_id, item_id, None, most)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contractlens.operators.knn import is_searchable, knn_join
+from contractlens.operators.knn import few_requests, is_searchable, knn_join, knn_scan
 from contractlens.schemas import DIMENSION
 
 # Hits per request: the service default, and the accepted range.
@@ -56,17 +56,17 @@ def ranked_hits(
 ) -> DataFrame:
     """Each request's nearest chunks: query_id, rank, chunk_id, content, score, metadata.
 
-    The kNN join works on ids and vectors only; content and metadata are joined
-    back on chunk_id for the kept hits (at most k per request), which AQE
-    broadcasts when the hits are small.
+    Few requests are sent to the tasks that read the chunks, and their hits are
+    broadcast to fetch the chunks' texts, so no chunk is shuffled. A large batch goes
+    through the blocked kNN join, on ids and vectors only. Results are the same.
     """
     match = ["model"] if match_model else []
     reqs = requests.select("query_id", vec, k_col, *match)
     items = chunks.select("chunk_id", "embedding", *match)
-    hits = knn_join(
-        reqs, items, req_id="query_id", req_vec=vec, req_k=k_col, item_id="chunk_id", item_vec="embedding",
-        match=match, max_k=MAX_K,
-    )
+    names = {"req_id": "query_id", "req_vec": vec, "req_k": k_col, "item_id": "chunk_id", "item_vec": "embedding", "match": match}
+    few = few_requests(reqs, vec)
+    # At most ten hits for each of few requests.
+    hits = knn_join(reqs, items, max_k=MAX_K, **names) if few is None else F.broadcast(knn_scan(few, items, **names))
     payload = chunks.select("chunk_id", "content", "metadata")
     return hits.join(payload, "chunk_id").select("query_id", "rank", "chunk_id", "content", "score", "metadata")
 

@@ -1,5 +1,8 @@
 """Physical plan shapes the jobs rely on at scale."""
 
+import re
+
+from contractlens.operators import knn
 from contractlens.plans import contracts, search
 
 
@@ -23,7 +26,24 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "raw_content" not in scan and "source_file" not in scan
 
 
-def test_exact_search_has_no_cross_join(spark, tiny):
+def test_large_batches_are_searched_in_blocks(spark, tiny, monkeypatch):
+    monkeypatch.setattr(knn, "MOST_SENT_VALUES", 0)
     plan = _plan(search.knn_search_batch(spark, tiny))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "FlatMapCoGroupsInPandas" in plan and "WindowGroupLimit" in plan
+
+
+def _shuffled_columns(df) -> list[str]:
+    """What each shuffle of a plan carries."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+def test_few_requests_shuffle_no_chunk(spark, tiny):
+    chunks = spark.read.parquet(f"{tiny}/chunk_vectors.parquet")
+    one = search.search_one_query(chunks, [1.0] + [0.0] * 63, 3)
+    for hits in (one, search.knn_search_batch(spark, tiny)):
+        shuffled = _shuffled_columns(hits)
+        assert shuffled and all("score" in columns for columns in shuffled)
+        assert not any(re.search("embedding|content|metadata", columns) for columns in shuffled)
+        assert "SortMergeJoin" not in _plan(hits) and "WindowGroupLimit" in _plan(hits)

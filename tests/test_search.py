@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from contractlens.operators import search
+from contractlens.operators import knn, search
 from contractlens.operators.knn import knn_join
 from contractlens.plans.search import search_one_query
 
@@ -93,6 +93,16 @@ def test_knn_join_matches_brute_force_with_ties(spark):
     assert got == sorted(want)
 
 
+def test_scanning_gives_the_hits_of_the_blocked_join(spark, small, monkeypatch):
+    log = spark.read.parquet(f"{small}/search_log.parquet")
+    requests, chunks = search.valid_requests(log), search.searchable_chunks(spark.read.parquet(f"{small}/chunk_vectors.parquet"))
+    scanned = search.ranked_hits(requests, chunks.repartition(7)).collect()
+    monkeypatch.setattr(knn, "MOST_SENT_VALUES", 0)
+    joined = search.ranked_hits(requests, chunks).collect()
+    key = lambda r: (r["query_id"], r["rank"])
+    assert sorted(scanned, key=key) == sorted(joined, key=key) and len(joined) > 0
+
+
 def test_self_exclusion(spark):
     vecs = [(f"c{i}", _pad([1.0, i / 10])) for i in range(6)]
     df = spark.createDataFrame(vecs, "chunk_id string, embedding array<float>")
