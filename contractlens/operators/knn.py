@@ -52,6 +52,11 @@ def is_searchable(vec: Column | str, dimension: int = DIMENSION) -> Column:
     return v.isNotNull() & (F.size(v) == F.lit(dimension)) & F.exists(v, lambda x: x != F.lit(0.0))
 
 
+def squared_distance(a: Column | str, b: Column | str) -> Column:
+    """Sum of squared differences of two vectors, in double and in order of position."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x.cast("double") - y) * (x.cast("double") - y)), F.lit(0.0), lambda total, x: total + x)
+
+
 def _matrix(values) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, 0))
@@ -142,8 +147,6 @@ def knn_join(
     max_k: int | None = None,
     query_block: int = 50_000,
     item_block: int = 50_000,
-    per_key_blocks: DataFrame | None = None,
-    dedupe: bool = False,
 ) -> DataFrame:
     """For each request, its nearest items: (req_id, rank, item_id, score).
 
@@ -155,12 +158,6 @@ def knn_join(
     (score rounded to 6 decimals) and ``item_id`` is the smallest id reaching
     it; the group column is returned too. Vectors must already be searchable
     (equal length within a match key, not all 0).
-
-    ``per_key_blocks`` (match columns plus ``_nb``) sets the number of vector
-    blocks per match key instead of one global number, so that a key holding
-    many vectors (a hot IVF cell) is split over as many tasks as it needs.
-    ``dedupe`` drops repeated (request, item) candidates, for item sides where
-    one item appears under several match keys.
     """
     ship_package(requests.sparkSession)
     spark = requests.sparkSession
@@ -196,27 +193,13 @@ def knn_join(
     c_blocks = max(math.ceil(n_items / item_block), math.ceil(target / r_blocks))
     c_blocks = max(1, min(c_blocks, math.ceil(n_items / 64)))
 
-    if per_key_blocks is None:
-        n_blocks, r_count = F.lit(c_blocks), F.lit(r_blocks)
-    else:
-        # Request blocks per key too, from the requests per key (one row per key).
-        on = [c for c in per_key_blocks.columns if c != "_nb"]
-        per_key = reqs.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).join(per_key_blocks, on).select(
-            *on, "_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(query_block))).cast("int").alias("_nr")
-        )
-        per_key = F.broadcast(per_key)
-        reqs = reqs.join(per_key, on)
-        its = its.join(per_key, on)
-        n_blocks, r_count = F.col("_nb"), F.col("_nr")
     # Block keys must have one type on both sides for the cogroup to pair them.
-    reqs = reqs.withColumn("_rb", F.pmod(F.xxhash64(req_id), r_count.cast("long")).cast("int")).withColumn(
-        "_cb", F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    reqs = reqs.withColumn("_rb", F.pmod(F.xxhash64(req_id), F.lit(r_blocks)).cast("int")).withColumn(
+        "_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)))
     )
-    its = its.withColumn("_cb", F.pmod(F.xxhash64(item_id), n_blocks.cast("long")).cast("int")).withColumn(
-        "_rb", F.explode(F.sequence(F.lit(0), r_count - 1))
+    its = its.withColumn("_cb", F.pmod(F.xxhash64(item_id), F.lit(c_blocks)).cast("int")).withColumn(
+        "_rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1)))
     )
-    if per_key_blocks is not None:
-        reqs, its = reqs.drop("_nb", "_nr"), its.drop("_nb", "_nr")
     # Fresh aliases on both sides, so inputs derived from one DataFrame do not
     # make the cogroup keys ambiguous.
     reqs = reqs.select(*[F.col(c).alias(c) for c in reqs.columns])
@@ -226,8 +209,6 @@ def knn_join(
     local = reqs.groupBy(*keys).cogroup(its.groupBy(*keys)).applyInPandas(scorer, schema)
     local = local.withColumn("score", F.coalesce("score", F.lit(float("nan"))))  # pandas hands NaN over as null
 
-    if dedupe:
-        local = local.dropDuplicates([req_id, item_id] + ([group_col] if group_col else []))
     return _ranked(local, req_id, item_id, group_col, max_k)
 
 

@@ -8,6 +8,7 @@ from contractlens.operators.cleaning import clean_contracts
 from contractlens.session import read_table, work_root
 from contractlens.sources import jsonlines
 from contractlens.operators.upsert import cleaned_batch, merge_batch
+from contractlens.sources.collection import open_version, update_collection
 from contractlens.sources.lake import read_processed, write_processed
 from contractlens.sources.versioned import open_latest, write_version
 
@@ -43,10 +44,13 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_processed_contracts(spark: SparkSession, batch: DataFrame, root: str, name: str = "processed_upsert") -> DataFrame:
     """Merge one batch of raw contracts into the processed table ``name``.
 
-    The merged table is written as a new version (readers keep seeing the
-    previous one until it is complete) and returned, without raw_content.
+    Only files that hold a contract of the batch are written anew. The result is a new
+    version (readers keep seeing the previous one until it is complete) and is
+    returned, without raw_content.
     """
-    stored = open_latest(spark, root, name)
-    merged = merge_batch(stored, cleaned_batch(batch))
-    path = write_version(merged, root, name)
-    return spark.read.parquet(path).drop("raw_content")
+    incoming = cleaned_batch(batch)
+    if open_latest(spark, root, name) is None:
+        path = write_version(merge_batch(None, incoming), root, name)
+    else:
+        path = update_collection(incoming.select("contract_id"), "contract_id", lambda stored: merge_batch(stored, incoming), root, name)
+    return open_version(spark, path).drop("raw_content")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,7 @@ from contractlens.operators.embedding import EmbeddingModel, HashingModel
 from contractlens.plans.contracts import processed_contracts
 from contractlens.schemas import COLLECTION_COLUMNS, CONTRACTS_RAW
 from contractlens.session import read_table, reliable_table, work_root
-from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection, publish_collection
+from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection, publish_collection, update_collection
 from contractlens.sources.lake import read_processed
 
 
@@ -68,19 +68,21 @@ def index_contracts(
     chunks = chunking.chunk_texts(
         processed.withColumn("metadata", F.struct(*METADATA)), "cleaned_content", ["contract_id", "metadata"], keep_empty=True
     )
-    chunks = reliable_table(spark, chunks, "contract-chunks")
-    first = F.coalesce("chunk_index", F.lit(0)) == 0
-    counts = chunks.agg(
-        F.count_if(first).alias("n_contracts"),
+    # Counted while the chunks are written, by the tasks whose output counts.
+    counts = Observation("ingestion")
+    chunks = chunks.observe(
+        counts,
+        F.count_if(F.coalesce("chunk_index", F.lit(0)) == 0).alias("n_contracts"),
         F.count_if(F.col("chunk_index") == 0).alias("n_documents"),
         F.count("chunk_index").alias("n_chunks"),
         F.count_if(F.col("chunk_index").isNull()).alias("n_empty"),
-    ).first()
+    )
+    chunks = reliable_table(spark, chunks, "contract-chunks")
     numbered = chunking.assign_chunk_ids(
         chunks.where(F.col("chunk_index").isNotNull()), ties=[f"metadata.{field}" for field in METADATA[1:]]
     )
     embedded = _embedded(numbered, model_factory)
-    return publish_collection(embedded.select(*COLLECTION_COLUMNS), root, name), counts.asDict()
+    return publish_collection(embedded.select(*COLLECTION_COLUMNS), root, name), counts.get
 
 
 def _embedded(chunks: DataFrame, model_factory: Callable[[], EmbeddingModel] | None) -> DataFrame:
@@ -207,7 +209,7 @@ def update_index(
     ``contracts`` are processed contracts, one row for each contract id. The rows
     of a contract are replaced if its chunks or its metadata differ from the
     stored ones, and go if its text is now empty. All others keep their rows, ids
-    and vectors. Chunks are compared by sums of digests, so that no contract's
+    and vectors, and files without a changed contract are not written again. Chunks are compared by sums of digests, so that no contract's
     chunks are gathered; new ones are numbered after the largest stored ordinal.
     A collection that holds vectors of another model is refused.
     """
@@ -234,16 +236,20 @@ def update_index(
             F.sum(F.pmod(F.hash(*row).cast("long"), F.lit(1_000_000_007))).alias("h2"),
         )
 
-    changed = digest(incoming).join(digest(stored), ["contract_id", "n", "h1", "h2"], "left_anti").select("contract_id")
+    same = stored.join(incoming.select("contract_id").distinct(), F.col("metadata.contract_id") == F.col("contract_id"), "left_semi")
+    changed = digest(incoming).join(digest(same), ["contract_id", "n", "h1", "h2"], "left_anti").select("contract_id")
     changed = reliable_table(spark, changed, "changed-contracts")
-    kept = stored.join(changed, stored["metadata.contract_id"] == changed["contract_id"], "left_anti")
 
     ordinal = F.regexp_extract("chunk_id", r"_chunk_([0-9]+)$", 1).try_cast("long")
     start = stored.select(F.coalesce(F.max(ordinal) + 1, F.lit(0))).first()[0]
     fresh = chunking.assign_chunk_ids(incoming.where(F.col("chunk_index").isNotNull()).join(changed, "contract_id", "left_semi"))
     fresh = fresh.withColumn("chunk_id", F.concat("contract_id", F.lit("_chunk_"), (ordinal + start).cast("string")))
-    fresh = _embedded(fresh, model_factory)
-    return publish_collection(kept.select(*COLLECTION_COLUMNS).unionByName(fresh.select(*COLLECTION_COLUMNS)), root, name)
+    fresh = _embedded(fresh, model_factory).select(*COLLECTION_COLUMNS)
+
+    def replace(rows: DataFrame) -> DataFrame:
+        return rows.join(changed, F.col("metadata.contract_id") == changed["contract_id"], "left_anti").unionByName(fresh)
+
+    return update_collection(changed, "metadata.contract_id", replace, root, name)
 
 
 def current_processed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contractlens.sources.collection import complete_versions, publish_collection
+from contractlens.sources.collection import complete_versions, open_version, publish_collection
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
@@ -16,4 +16,4 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
 def open_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest complete version of ``name``, or None when there is none."""
     versions = complete_versions(spark, root, name)
-    return spark.read.parquet(versions[-1]) if versions else None
+    return open_version(spark, versions[-1]) if versions else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contractlens.functions.hashing import hashed_vector_py
 from contractlens.plans import indexing, search
-from contractlens.sources.collection import open_collection, publish_collection
+from contractlens.sources.collection import open_collection, publish_collection, update_collection
 
 PROCESSED = "contract_id string, agency_name string, estimated_value double, risk_level string, cleaned_content string"
 LONG = " ".join(f"palavra{i}" for i in range(150))
@@ -53,6 +53,32 @@ def test_refresh_replaces_only_what_changed(spark, tmp_path):
     assert {r["model"] for r in after.values()} == {"hash-64"}
 
 
+def test_refresh_leaves_most_files_as_they_are(spark, tmp_path):
+    root, contracts = str(tmp_path), [(f"k{i:03d}", "x", f"obra numero {i}") for i in range(80)]
+    indexing.index_contracts(_contracts(spark, *contracts), root)
+    publish_collection(open_collection(spark, root).repartitionByRange(8, "metadata.contract_id"), root)
+    before = open_collection(spark, root)
+    for text in ("outra obra", "mais uma"):  # the second update starts from a list of files
+        indexing.update_index(_contracts(spark, ("k005", "x", text), *contracts[6:9]), root)
+        after = open_collection(spark, root)
+        assert len(set(before.inputFiles()) & set(after.inputFiles())) == 7
+        texts = {r["metadata"]["contract_id"]: r["content"] for r in after.collect()}
+        assert texts == {c: t for c, _, t in contracts} | {"k005": text} and after.count() == 80
+    indexing.update_index(_contracts(spark, *contracts[6:9]), root)  # nothing is new
+    assert set(after.inputFiles()) <= set(open_collection(spark, root).inputFiles())
+
+
+def test_failed_refresh_changes_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    indexing.index_contracts(_contracts(spark, ("a", "x", "obra"), ("b", "x", "ponte")), root)
+    before = _rows(open_collection(spark, root))
+    keys = spark.createDataFrame([("a",)], "contract_id string")
+    failing = lambda rows: rows.withColumn("content", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up"):
+        update_collection(keys, "metadata.contract_id", failing, root)
+    assert _rows(open_collection(spark, root)) == before
+
+
 def test_refresh_refuses_another_model(spark, tmp_path):
     indexing.index_contracts(_contracts(spark, ("a", "x", "obra")), str(tmp_path))
     publish_collection(open_collection(spark, str(tmp_path)).withColumn("model", F.lit("other")), str(tmp_path), "foreign")
