@@ -36,34 +36,47 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr login masthead menu"
     " modal nav navbar navigation newsletter notice outbrain paywall popup promo related share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: What else the name of a side part holds, as in "comment-list". With any other word it names a topic: "social-policy".
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box buttons container content form global header icons inner item items left links list main module page panel post posts primary region right"
+    " secondary section site slot text top unit user widget wrap wrapper".split()
+)
+#: Elements that hold the text itself. Their names are often made from it, as in <h2 id="related-work">.
+TEXT_TAGS = PARAGRAPHS | frozenset("dl figure ol table tbody tr ul".split())
 #: Before such a word they tell what a layout has, not what the element is: "has-sidebar".
 LAYOUT_WORDS = frozenset("has with no without".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+_HIDDEN = re.compile(r"(?:^|[\s\"/])hidden(?=[\s=/]|$)", re.I)
 
 
 _SENTENCE = re.compile(r"""[.!?\u2026\u3002]["'\u201d\u00bb)]*$""")
 
 
 def _aside(tag: str, rest: str, in_article: bool) -> bool:
-    return tag in SIDE_TAGS or tag == "header" and not in_article or tag not in ("html", "body", "article", "main") and re.search(r"\shidden\b", rest) is not None
+    if tag in SIDE_TAGS or tag == "header" and not in_article:
+        return True
+    # Only the attribute itself hides an element, not the word in the value of another.
+    return "hidden" in rest.lower() and tag not in ("html", "body", "article", "main") and _HIDDEN.search(_QUOTED.sub('""', rest)) is not None
 
 
-def _named_aside(tag: str, rest: str) -> bool:
-    if not rest or tag in ("html", "body", "article", "main"):
-        return False
-    for names in _NAMES.findall(rest):
+def _side_name(rest: str) -> int:
+    """How far class, id or role mark a side part: 2 if a whole name does, 1 if a word of one does, else 0."""
+    most = 0
+    for names in _NAMES.findall(rest) if rest else ():
         for name in names.split():
             said = [word.lower() for word in _WORD.findall(name)]
             if any(word in SIDE_WORDS and before not in LAYOUT_WORDS for before, word in zip(["", *said], said, strict=False)):
-                return True
-    return False
+                most = max(most, 2 if all(word in SIDE_WORDS or word in PLAIN_WORDS for word in said) else 1)
+    return most
 
 
 def extract_main_text(html: str) -> str:
     """The blocks of a page's main text, joined by line breaks; empty if there is none."""
     parent, tags, aside, article = [-1], ["html"], [False], [-1]  # by element, in page order; article: the one around it
     named = [False]  # by its class, id or role not the article, unless it turns out to hold it
+    doubtful: list[int] = []  # elements with such a name that are left out only if they are mostly links
     blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
     stack, depth = [0], {"html": 1}
     text: list[str] = []
@@ -117,7 +130,12 @@ def extract_main_text(html: str) -> str:
         top = stack[-1]
         parent.append(top)
         tags.append(tag)
-        side = not aside[top] and _named_aside(tag, found["rest"])
+        name = 0 if aside[top] or tag in ("html", "body", "article", "main") else _side_name(found["rest"])
+        side = name == 2 if article[top] >= 0 or tag in INLINE else name > 0
+        if tag in TEXT_TAGS or not side:
+            if name and tag not in INLINE:
+                doubtful.append(len(tags) - 1)
+            side = False
         aside.append(aside[top] or _aside(tag, found["rest"], article[top] >= 0) or side and tag in INLINE)
         named.append(side and tag not in INLINE)
         article.append(article[top] if article[top] >= 0 or tag not in ("article", "main") else len(tags) - 1)
@@ -126,12 +144,27 @@ def extract_main_text(html: str) -> str:
             depth[tag] = depth.get(tag, 0) + 1
     said(html[at:])
     flush()
+    if doubtful:
+        _settle(parent, doubtful, named, blocks)
     if any(named):
         out = _left_out(parent, tags, aside, named, blocks)
         blocks = [x for x in blocks if not out[x[0]]]
     return "\n".join(block for element, block, _ in _kept(parent, tags, article, blocks))
 
 
+def _settle(parent: list[int], doubtful: list[int], named: list[bool], blocks: list[tuple[int, str, int]]) -> None:
+    """Mark those of the doubtful elements as named whose text is mostly links."""
+    size, links = [0] * len(parent), [0] * len(parent)
+    for element, block, linked in blocks:
+        size[element] += len(block)
+        links[element] += linked
+    for i in range(len(parent) - 1, 0, -1):
+        size[parent[i]] += size[i]
+        links[parent[i]] += links[i]
+    for i in doubtful:
+        named[i] = 2 * links[i] > size[i]
+
+
 def _left_out(parent: list[int], tags: list[str], aside: list[bool], named: list[bool], blocks: list[tuple[int, str, int]]) -> list[bool]:
     """The elements that are not the article by name, but for those around the article.
 

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from contractlens.llm.groups import stored
 
-#: Checked patterns, in the order that spans with the same start are listed in. Possessive, so that long runs need no backtracking.
+#: Checked patterns, in the order that spans with the same start are listed in. Possessive, so that long runs need no backtracking,
+#: and begun only where a run of their characters begins or the last find ended, as later starts in the run would fail alike.
 BASE = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }

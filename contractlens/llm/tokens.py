@@ -196,17 +196,31 @@ def sentence_closers(path: str) -> np.ndarray:
 _CUT = re.compile(r" (?=[!-;=-~])")
 
 
+#: White space too long for the splitting pattern. But for the last character, if a word follows, it is one piece.
+_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
+
 def subword_ids(encode: Callable[[str], list[int]], text: str, size: int = 1 << 18) -> np.ndarray:
     """Ids of a whole text, encoded in stretches of about ``size`` characters to bound memory."""
     found, lo = [], 0
-    while lo < len(text):
-        cut = _CUT.search(text, lo + size) if len(text) > lo + size else None
-        hi = cut.start() if cut else len(text)
-        found.append(np.array(encode(text[lo:hi]), np.uint32))
-        lo = hi
+    gaps = [(gap.start(), gap.end() - (gap.end() < len(text))) for gap in _GAP.finditer(text)]
+    for start, end in [*gaps, (len(text), len(text))]:
+        while lo < start:
+            cut = _CUT.search(text, lo + size, start) if start > lo + size else None
+            hi = cut.start() if cut else start
+            found.append(np.array(encode(text[lo:hi]), np.uint32))
+            lo = hi
+        if end > start:
+            found.append(np.array(_piece(encode)(text[start:end].encode()), np.uint32))
+            lo = end
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
+def _piece(encode: Callable[[str], list[int]]) -> Callable[[bytes], list[int]]:
+    """The encoder's merges alone, for text that is one piece."""
+    return getattr(encode, "func", encode).__self__._encode_single_piece
+
+
 def batches_of(table: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch whose texts take about ``size`` bytes each (a longer single text makes its own)."""
     _, offsets = text_bytes(table.column(column))

@@ -1,9 +1,11 @@
 """Vectors and urls, against brute force."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from contractlens.llm import lattice, url_rules
+from contractlens.llm import lattice, packing, queries, tokens, url_rules
+from contractlens.llm.groups import stored
 
 
 def test_near_vectors_match_all_pairs(spark):
@@ -44,3 +46,25 @@ def test_pipeline_stages_keep_clean_documents(spark, tiny):
         kept = stage(spark, docs, tiny)
         assert kept.columns == docs.columns and before / 2 < kept.count() <= before
         assert stage(spark, docs.limit(0), tiny).count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tiny):
+    names = ["score", "passages", "base", "spans", "kept", "rest", "links", "row", "id", "class", "ids", "length"]
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tiny)
+        assert kept.columns == docs.columns
+        assert all(r[name] == f"{name}{r['doc_id']}" for r in kept.collect() for name in names)
+    assert not corpus_pipeline.STAGES[-1][1](spark, docs, tiny).isEmpty()
+
+
+def test_pipeline_packs_what_its_stages_keep(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, tiny), "kept")
+    encode = tokens.subword_encoder(queries.vocabulary())
+    expected = {r["doc_id"]: [*tokens.subword_ids(encode, r["text"] or "").tolist(), packing.END] for r in docs.collect()}
+    found: dict[int, list] = {}
+    for piece in sorted(corpus_pipeline.run(spark, tiny).collect(), key=lambda p: (p["doc_id"], p["start"])):
+        found.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["ids"], "<u4").tolist())
+    assert found == expected

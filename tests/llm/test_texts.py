@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,20 @@ def test_main_text_keeps_short_sections():
         assert main_text.extract_main_text(page).startswith("Title\nOne, two")
 
 
+def test_main_text_keeps_article_text_whatever_its_names():
+    page = "<body><article><p>One, two.</p>{}<p>End.</p></article></body>"
+    kept = [
+        '<p title="the hidden truth">A.</p>', '<div class="x hidden">A.</div>', '<h2 id="related-work">A.</h2>', '<p class="share-price">A.</p>',
+        '<section class="social-policy"><p>A.</section>', '<ol id="menu"><li>A.</ol>', '<p>A<span class="share-price">.</span>',
+    ]
+    out = [
+        "<p hidden>A.</p>", '<div class="a"hidden="">A.</div>', '<div class="comments"><p>A.</div>', "<div class=share-buttons>A.</div>", '<div class="adSlot">A.</div>',
+        "<ul class=related-posts><li><a href=x>A.</a></ul>", '<section id="newsletter-box"><p>A.</section>', "<form>A.</form>", "<p>\n<a class=share>A.</a>",
+    ]
+    assert {main_text.extract_main_text(page.format(part)) for part in kept} == {"One, two.\nA.\nEnd."}
+    assert {main_text.extract_main_text(page.format(part)) for part in out} == {"One, two.\nEnd."}
+
+
 def test_main_texts_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<article>a</article>"), (2, "u", "<article>a</article>")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in main_text.main_texts(pages).collect()) == ["", "a", "a"]
@@ -145,7 +160,8 @@ def test_subword_ids_match_the_tokenizer_file(texts):
     encode = tokens.subword_encoder(vocabulary())
     assert encode("<|endoftext|>") == [50256]
     ends = ["a.  <|endoftext|>  b<|endoftext|><|endoftext|>\n\n<|endoftext|", "one two  <|endoftext|> " * 200]
-    for text in texts[1:] + ends:
+    gaps = [" " * 1_000_000 + "a", "a" + " " * 5000, "\n" * 5000 + "x", " \n\t" * 3000 + "\nq", "a " * 300 + "\u3000" * 5000 + "\x1cz", " " * 5000 + "<|endoftext|>"]
+    for text in texts[1:] + ends + gaps:
         assert tokens.subword_ids(encode, text, 500).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
@@ -218,6 +234,15 @@ def test_private_data_matches_plain_patterns(spark):
     assert rows[6]["safe"].startswith('token = "[SECRET]') and rows[7]["safe"] == "tel. [NUMBER]"
 
 
+def test_long_runs_take_no_longer_than_their_length(spark):
+    # Addresses and runs made up for the test; the quick way takes well under a second for each.
+    runs = [f"a@b.co {c * 1_000_000} x@y.zz" for c in "-.x7_"] + ["a@b.co" + "_" * 300_000 + "@y.zz"]
+    began = time.monotonic()
+    rows = private_data.find_private_data(docs(spark, runs)).select("doc_id", "base").collect()
+    assert time.monotonic() - began < 60
+    assert all([x["kind"] for x in r["base"] if x["kind"] == "email"] == ["email"] * 2 for r in rows)
+
+
 def test_phone_numbers_with_an_area_code_in_brackets_are_found_whole(spark):
     made_up = ["call me at (212) 555-1234, or", "tel. (415) 555-0199", "Phone: (303) 555-7788. 20 people"]  # numbers made up for the test
     rows = private_data.find_private_data(docs(spark, made_up))
