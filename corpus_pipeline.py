@@ -14,13 +14,22 @@ from contractlens.llm.groups import stored
 from contractlens.session import read_table, ship_package
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, so that none has the name of a column that an operator adds."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that score as toxic. Null and empty texts stay."""
     ship_package(spark)
     labels = queries.training_labels(spark, tables_dir, "toxic", queries.held_out(3, 1))
-    columns = tuple(docs.columns)
     teaching = read_table(spark, tables_dir, "documents")
-    return toxicity.score_toxicity(docs, labels, carry=columns, learn_from=teaching).where(F.col("score") < queries.TOXIC).select(*columns)
+    scores = toxicity.score_toxicity(_apart(docs), labels, carry=("text", "rest"), learn_from=teaching)
+    return _together(scores.where(F.col("score") < queries.TOXIC), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets, and count the characters again. Null texts stay null."""
-    columns = docs.columns
-    found = private_data.find_private_data(docs).withColumn("text", private_data.redact(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    found = private_data.find_private_data(_apart(docs)).withColumn("text", private_data.redact(F.col("text"), F.col("spans")))
+    rows = _together(found, docs.columns)
+    return rows.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else rows
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
