@@ -27,6 +27,7 @@ LEAST = 64  # bytes of a passage that make a leak; shorter items must be there w
 SHORTEST = 24  # shorter items are too common to tell
 RATE = 0.05  # edits for each byte
 WORTH = 4  # bytes that an edit must add to a passage that is long enough without it
+PAIRS = 1 << 21  # equal q-grams that are looked at together
 BLOCK = 2_000_000  # benchmark characters that are searched for at once
 LEAKS = "doc_id long, item_id long, start int, end int, edits int, item_share double"
 
@@ -106,6 +107,7 @@ class Passages:
         at = np.arange(len(gram))
         at = at[at + GRAM <= self.rows[np.searchsorted(self.rows, at, side="right")]]  # not across two items
         self.at = at[np.argsort(gram[at], kind="stable")]
+        self.item = np.searchsorted(self.rows, self.at, side="right") - 1
         self.keys, self.first, self.count = np.unique(gram[self.at], return_index=True, return_counts=True)
         self.known = np.zeros(1 << 24, bool)
         self.known[self.keys >> np.uint64(40)] = True
@@ -120,13 +122,43 @@ class Passages:
         key = np.minimum(np.searchsorted(self.keys, gram[at]), len(self.keys) - 1)
         same = self.keys[key] == gram[at]
         at, key = at[same], key[same]
+        found: dict[tuple[int, int], tuple] = {}
+        lo, ends = 0, np.cumsum(self.count[key])
+        while True:
+            hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + PAIRS, side="right")))
+            self._search(plain, rows, at[lo:hi], key[lo:hi], found)
+            if hi >= len(at):
+                break
+            # Repetitive text has more equal q-grams than memory holds. Portions overlap by more than a passage needs.
+            lo = max(lo + 1, int(np.searchsorted(at, at[hi - 1] - 2 * LEAST)))
+            at, key = self._open(rows, at[lo:], key[lo:], found)
+            lo, ends = 0, np.cumsum(self.count[key])
+            if not len(at):
+                break
+        if not found:
+            return []
+        data, ends = tokens.text_bytes(texts)
+        points = np.cumsum((data & 0xC0) != 0x80)
+        return [
+            (r, int(self.ids[i]), *(int(points[place[x]] - points[ends[r]]) for x in (lo, hi - 1)), wrong, share) for (r, i), (lo, hi, wrong, share) in sorted(found.items())
+        ]
+
+    def _open(self, rows: np.ndarray, at: np.ndarray, key: np.ndarray, found: dict[tuple[int, int], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """What is left to look at, without the next row's q-grams that occur only in items found whole in it."""
+        row = int(np.searchsorted(rows, at[0], side="right")) - 1
+        whole = np.zeros(len(self.ids), bool)
+        whole[[i for (r, i), leak in found.items() if r == row and leak[3] == 1]] = True
+        keep = (at >= rows[row + 1]) | ~np.logical_and.reduceat(whole[self.item], self.first)[key]
+        return at[keep], key[keep]
+
+    def _search(self, plain: np.ndarray, rows: np.ndarray, at: np.ndarray, key: np.ndarray, found: dict[tuple[int, int], tuple]) -> None:
+        """Add to ``found``, for each row and item, the best passage around the q-grams at these places."""
         n = self.count[key]
         there = self.at[np.repeat(self.first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())]
         at = np.repeat(at, n)
         row, item = np.searchsorted(rows, at, side="right") - 1, np.searchsorted(self.rows, there, side="right") - 1
         size = np.diff(self.rows)[item]
         budget = np.ceil(RATE * np.minimum(size, LEAST)).astype(np.int64)
-        found: dict[tuple[int, int], tuple] = {}
         width = 32
         for shift in (0, width // 2):  # every edit path lies inside some band
             band = (at - there + len(self.plain) + shift) // width
@@ -141,16 +173,11 @@ class Passages:
                 pair = int(r[lo]), int(i[lo])
                 if leak := self._grown(plain, rows[r[lo] : r[lo] + 2], a[lo:hi], t[lo:hi], pair[1], found.get(pair)):
                     found[pair] = leak
-        if not found:
-            return []
-        data, ends = tokens.text_bytes(texts)
-        points = np.cumsum((data & 0xC0) != 0x80)
-        return [
-            (r, int(self.ids[i]), *(int(points[place[x]] - points[ends[r]]) for x in (lo, hi - 1)), wrong, share) for (r, i), (lo, hi, wrong, share) in sorted(found.items())
-        ]
 
     def _grown(self, plain: np.ndarray, row: np.ndarray, at: np.ndarray, there: np.ndarray, item: int, best: tuple | None) -> tuple[int, int, int, float] | None:
         """The longest passage around any exact match of some shared q-grams, or ``best`` if none is longer."""
+        if best and best[3] == 1:
+            return best
         first, last = int(self.rows[item]), int(self.rows[item + 1])
         size = last - first - int(last > first and self.plain[last - 1] == 32)  # closing punctuation may be missing
         if size < SHORTEST:
@@ -178,6 +205,8 @@ class Passages:
             if not best or share > best[3]:
                 a, b, lo, hi = a - int(left[x, 1]), b + int(right[y, 1]), lo - int(left[x, 0]), hi + int(right[y, 0])
                 best = a, b, edits(self.plain[lo:hi].tobytes(), plain[a:b].tobytes(), int(wrong[x, y])), share
+            if share == 1:
+                break
         return best
 
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,26 @@ def test_leaks_with_an_edit_near_an_end_are_found():
             assert [x[1] for x in leaks.Passages([1], [item]).find(pa.array([copy]))] == [1]
 
 
+def test_repetitive_texts_need_little_memory():
+    item, other = "0 1 " * 250, "one two three four five six seven eight nine ten eleven twelve thirteen"
+    passages = leaks.Passages([7, 8], [item, other])
+    tracemalloc.start()
+    found = passages.find(pa.array(["0 1 " * 250_000, "0 1 " * 20_000 + other + " 0 1" * 20_000, None], pa.large_string()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(r, i, wrong, share) for r, i, _, _, wrong, share in found] == [(0, 7, 0, 1), (1, 7, 0, 1), (1, 8, 0, 1)]
+    assert peak < 1e9
+
+
+def test_portions_find_what_the_whole_does(monkeypatch):
+    said = [" ".join(words(60)) for _ in range(6)]
+    texts = pa.array([" ".join([*words(300), said[i % 6], *words(200), said[i % 5][: 200 + i], *words(20)]) for i in range(12)], pa.large_string())
+    passages = leaks.Passages(list(range(6)), said)
+    whole = passages.find(texts)
+    monkeypatch.setattr(leaks, "PAIRS", 700)
+    assert len(whole) >= 12 and [x[:2] for x in passages.find(texts)] == [x[:2] for x in whole]
+
+
 def test_edit_distance_within_a_band():
     assert [leaks.edits(b"kitten", b"sitting", most) for most in (3, 2)] == [3, 3]
     assert leaks.edits(b"abc", b"", 1) == 2 and leaks.edits(b"ab", b"b", 1) == 1
