@@ -16,6 +16,7 @@ from contractlens.schemas import COLLECTION_COLUMNS, CONTRACTS_RAW
 from contractlens.session import read_table, reliable_table, work_root
 from contractlens.sources.collection import DEFAULT_COLLECTION, open_collection, publish_collection, update_collection
 from contractlens.sources.lake import read_processed
+from contractlens.sources.vector_store import embed_once
 
 
 # What a collection stores of each chunk's contract.
@@ -81,15 +82,16 @@ def index_contracts(
     numbered = chunking.assign_chunk_ids(
         chunks.where(F.col("chunk_index").isNotNull()), ties=[f"metadata.{field}" for field in METADATA[1:]]
     )
-    embedded = _embedded(numbered, model_factory)
+    embedded = _embedded(numbered, model_factory, root)
     return publish_collection(embedded.select(*COLLECTION_COLUMNS), root, name), counts.get
 
 
-def _embedded(chunks: DataFrame, model_factory: Callable[[], EmbeddingModel] | None) -> DataFrame:
+def _embedded(chunks: DataFrame, model_factory: Callable[[], EmbeddingModel] | None, root: str) -> DataFrame:
+    """Chunks with vectors. Those of a supplied model are kept in ``root/vectors``, so that no text is sent twice."""
     if model_factory is None:
         chunks = embedding.embed_hashing(chunks, "content")
     else:
-        chunks = embedding.embed_with_model(chunks, "content", model_factory)
+        chunks = embed_once(chunks, "content", model_factory, f"{root}/vectors")
     return chunks.withColumn("indexed_at", F.current_timestamp())
 
 
@@ -152,9 +154,9 @@ def embed_queries_hashing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_chunks_model(
     spark: SparkSession, tables_dir: str, model_factory: Callable[[], EmbeddingModel] = HashingModel
 ) -> DataFrame:
-    """Every stored chunk embedded with a supplied model in bounded batches."""
+    """Every stored chunk embedded with a supplied model in bounded batches; texts embedded before are not sent again."""
     chunks = read_table(spark, tables_dir, "chunk_vectors").select("chunk_id", "content")
-    return embedding.embed_with_model(chunks, "content", model_factory).select("chunk_id", "embedding", "model")
+    return embed_once(chunks, "content", model_factory, f"{work_root(spark)}/vectors").select("chunk_id", "embedding", "model")
 
 
 def embed_questions(
@@ -244,7 +246,7 @@ def update_index(
     start = stored.select(F.coalesce(F.max(ordinal) + 1, F.lit(0))).first()[0]
     fresh = chunking.assign_chunk_ids(incoming.where(F.col("chunk_index").isNotNull()).join(changed, "contract_id", "left_semi"))
     fresh = fresh.withColumn("chunk_id", F.concat("contract_id", F.lit("_chunk_"), (ordinal + start).cast("string")))
-    fresh = _embedded(fresh, model_factory).select(*COLLECTION_COLUMNS)
+    fresh = _embedded(fresh, model_factory, root).select(*COLLECTION_COLUMNS)
 
     def replace(rows: DataFrame) -> DataFrame:
         return rows.join(changed, F.col("metadata.contract_id") == changed["contract_id"], "left_anti").unionByName(fresh)
