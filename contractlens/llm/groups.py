@@ -32,14 +32,28 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(members: DataFrame, keys: list[str], size: int) -> DataFrame:
+def with_least(rows: DataFrame, key: str, value: str, parts: int = 256) -> DataFrame:
+    """Add to each row the smallest ``value`` of its key, ``low``, and how many rows the key has, ``n``.
+
+    The rows of a key are dealt over up to ``parts`` shares, and what is found for the
+    key goes to the shares that it has. So no task gets all rows of a frequent key.
+    """
+    rows = rows.withColumn("share", F.pmod(F.xxhash64(value), F.lit(parts)).cast("int"))
+    shares = rows.groupBy(key, "share").agg(F.min(value).alias("low"), F.count(F.lit(1)).alias("n"))
+    whole = shares.groupBy(key).agg(F.min("low").alias("low"), F.sum("n").alias("n"), F.collect_list("share").alias("shares"))
+    return rows.join(whole.select(key, "low", "n", F.explode("shares").alias("share")), [key, "share"]).drop("share")
+
+
+def in_blocks(members: DataFrame, keys: list[str], size: int, volume: str | None = None, most: int = 0) -> DataFrame:
     """Deal groups of at least two members (``keys`` and ``id``) out in pairs of blocks.
 
-    Returns a row (id, block, side) for each pair of blocks that a member takes
-    part in. ``side`` is 0 where a block meets itself, else 1 or 2.
+    A block has about ``size`` members; fewer where their ``volume``, a column, would
+    add up to more than about ``most``. Returns a row (id, block, side) for each pair
+    of blocks that a member takes part in. ``side`` is 0 where a block meets itself,
+    else 1 or 2.
     """
-    sizes = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / F.lit(size)).cast("int")
+    sizes = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(volume or F.lit(0)).alias("total")).where("n > 1")
+    parts = F.least("n", F.greatest(F.ceil(F.col("n") / F.lit(size)), F.ceil(F.col("total") / F.lit(max(1, most))))).cast("int")
     return (
         members.join(sizes, keys)
         .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
@@ -126,8 +140,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
 
     def to_least(pairs: DataFrame) -> DataFrame:  # (node, near) -> with the least of node and its neighbours
-        least = pairs.groupBy("node").agg(F.min("near").alias("low"))
-        return pairs.join(least, "node").withColumn("low", F.least("low", "node"))
+        return with_least(pairs, "node", "near").withColumn("low", F.least("low", "node"))
 
     pairs = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).where("node != near").distinct()
     pairs, before = stored(pairs, "links"), None

@@ -1,11 +1,13 @@
-"""Joining documents whose sets of word runs overlap, by banded MinHash signatures.
+"""Joining documents whose sets of word runs overlap, by a forest of MinHash signatures.
 
-Each document's set of five-word shingles gets a signature, whose stretches (trees)
-are hashed to one key each; documents that share a key are candidates. Stretches are
-as long as they may be for pairs at the asked similarity to meet in some tree with
-the asked recall. Signatures tell which
-candidates are alike at all, so that chance meetings do not chain a growing corpus
-into one large group. What is left is compared exactly, on the sets themselves.
+Each document's set of five-word shingles gets a signature, whose stretches are its
+labels in the trees of the forest. Sorted, the labels of a tree are a prefix trie:
+how much neighbours have in common tells how many documents meet at every prefix
+length. Prefixes start whole and are shortened, always in the tree where that brings
+the fewest new meetings, until pairs at the asked similarity meet in some tree with
+the asked recall. Signatures tell which of those that meet are alike at all, so that
+chance meetings do not chain a growing corpus into one large group. What is left is
+compared exactly, on the sets themselves.
 
 Documents with equal sets form a class that is compared once. Words are runs of
 letters and digits, in lower case; a text of fewer than five words has one shingle
@@ -18,41 +20,96 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contractlens.llm import groups, tokens
 
-TREES, LONGEST = 24, 12
+TREES, LONGEST = 24, 10  # trees of the forest, and minima in a label
+BLOCK, SHINGLES = 1024, 1 << 20  # most texts, and about the most shingles, in a block that is compared at once
 NOISE = 0.15  # how far the similarity of two signatures may be off, about four standard deviations
 
 
-def prefix_length(similarity: float, recall: float, trees: int = TREES, longest: int = LONGEST) -> int:
-    """The longest prefix at which pairs of this similarity meet in some tree with at least this recall."""
-    length = longest
-    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
-        length -= 1
-    return length
+def prefix_lengths(meetings: np.ndarray, similarity: float, recall: float) -> list[int]:
+    """How much of its labels each tree compares, so that pairs of this similarity meet with at least this recall.
+
+    ``meetings`` has a row for each tree: how many documents meet an earlier one at
+    prefixes of 0, 1, ... minima. A prefix of n minima is shared with a chance of
+    similarity to the power of n. If even single minima do not reach the recall, all
+    trees compare one.
+    """
+    trees, longest = meetings.shape[0], meetings.shape[1] - 1
+    lengths = [longest] * trees
+    missed = [np.log1p(-min(similarity**n, 1 - 1e-12)) for n in range(1, longest + 1)]  # logarithm of the chance not to meet
+    while sum(missed[n - 1] for n in lengths) > np.log1p(-recall) and max(lengths) > 1:
+        more = lambda t: (meetings[t, lengths[t] - 1] - meetings[t, lengths[t]]) / (missed[lengths[t] - 1] - missed[lengths[t] - 2])
+        lengths[min((t for t in range(trees) if lengths[t] > 1), key=lambda t: (more(t), -lengths[t], t))] -= 1
+    return lengths
+
+
+def _label(tree: int, length: int = LONGEST) -> Column:
+    return F.substring("signature", tree * LONGEST + 1, length)
+
+
+def count_meetings(signed: DataFrame) -> np.ndarray:
+    """For each tree, how many documents share a prefix of 0, 1, ... minima with an earlier one in the sorted labels.
+
+    Labels are sorted over all tasks. Each task returns its counts and its two outer
+    labels, which tell what its rows have in common with those of the next task.
+    """
+
+    def shared(labels: np.ndarray) -> np.ndarray:
+        """Counts (tree, minima) of what labels have in common with the one before."""
+        same = np.cumprod(labels[1:] == labels[:-1], axis=1)
+        tree, minima = labels[1:, 0][same[:, 0] == 1], same.sum(axis=1)[same[:, 0] == 1] - 1
+        return np.bincount(tree * np.int64(LONGEST + 1) + minima, minlength=TREES * (LONGEST + 1))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, last, counts = None, None, np.zeros(TREES * (LONGEST + 1), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                labels = _signed(batch["label"])
+                first = labels[:1] if first is None else first
+                counts += shared(labels if last is None else np.concatenate([last, labels]))
+                last = labels[-1:]
+        if first is not None:
+            yield pa.RecordBatch.from_pylist([{"first": first.tobytes(), "last": last.tobytes(), "counts": counts.tolist()}])
+
+    labels = signed.select("id", F.explode(F.array(*[F.concat(F.lit(bytes([t])), _label(t)) for t in range(TREES)])).alias("label"))
+    ordered = labels.repartitionByRange(groups.partitions(signed), "label", "id").select("label").sortWithinPartitions("label")
+    parts = sorted(ordered.mapInArrow(work, "first binary, last binary, counts array<long>").collect(), key=lambda x: (x["first"], x["last"]))
+    counts = sum((np.array(x["counts"]) for x in parts), np.zeros(TREES * (LONGEST + 1), np.int64))
+    for a, b in zip(parts, parts[1:], strict=False):
+        counts += shared(np.frombuffer(bytes(a["last"]) + bytes(b["first"]), np.uint8).reshape(2, -1))
+    return counts.reshape(TREES, -1)[:, ::-1].cumsum(axis=1)[:, ::-1]
+
+
+def with_prefixes(signed: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Add ``prefixes``: for each tree, a digest of as much of the label as is compared."""
+    lengths = prefix_lengths(count_meetings(signed), similarity, recall)
+    return signed.withColumn("prefixes", F.array(*[F.xxhash64(F.lit(t), _label(t, n)) for t, n in enumerate(lengths)]))
 
 
 def _sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens.shingles(tokens.hashed_words(*tokens.text_bytes(texts, lower=True)), words)
 
 
-def signatures(documents: DataFrame, words: int = 5, length: int = 7, trees: int = TREES) -> DataFrame:
-    """Rows (id, class, prefixes, signature) of the documents that have words: ``class`` digests the set of shingles.
+def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
+    """Rows (id, class, size, signature) of the documents that have words.
 
-    ``signature`` keeps one byte of each minimum, enough to estimate similarities.
+    ``class`` digests the set of shingles, ``size`` counts them. ``signature`` keeps one
+    byte of each minimum; a label is a stretch of it.
     """
-    factors = np.random.default_rng(5).integers(1, 2**32, trees * length, dtype=np.uint32) | np.uint32(1)
-    shifts = np.random.default_rng(6).integers(0, 2**32, trees * length, dtype=np.uint32)
+    minima = TREES * LONGEST
+    factors = np.random.default_rng(5).integers(1, 2**32, minima, dtype=np.uint32) | np.uint32(1)
+    shifts = np.random.default_rng(6).integers(0, 2**32, minima, dtype=np.uint32)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tokens.batches_of(batch, "text"):
                 sets, rows = _sets(part["text"], words)
                 full = np.flatnonzero(np.diff(rows))
-                low = np.empty((len(full), trees * length), np.uint32)
+                low = np.empty((len(full), minima), np.uint32)
                 short = (sets >> np.uint64(16)).astype(np.uint32)
                 for i, row in enumerate(full):
                     best = None
@@ -61,21 +118,18 @@ def signatures(documents: DataFrame, words: int = 5, length: int = 7, trees: int
                         least = (factors[:, None] * h[None, :] + shifts[:, None]).min(axis=1)
                         best = least if best is None else np.minimum(best, least)
                     low[i] = best
-                prefix = np.zeros((len(full), trees), np.uint64)
-                for k in range(length):
-                    prefix = tokens.mixed(prefix * np.uint64(31) + low[:, k::length])
                 digest = np.add.reduceat(tokens.mixed(sets), rows[:-1][full]) if len(full) else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].take(pa.array(full)),
                         pa.array(digest.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * trees), pa.array(prefix.view(np.int64).ravel())),
+                        pa.array(np.diff(rows)[full].astype(np.int64)),
                         pa.array([x.tobytes() for x in low.astype(np.uint8)], pa.binary()),
                     ],
-                    ["id", "class", "prefixes", "signature"],
+                    ["id", "class", "size", "signature"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(work, "id long, class long, prefixes array<long>, signature binary")
+    return documents.select("doc_id", "text").mapInArrow(work, "id long, class long, size long, signature binary")
 
 
 def _signed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -164,7 +218,7 @@ def overlaps(similarity: float, words: int) -> Callable[[pa.Table], Callable[[sl
     return prepare
 
 
-def near_texts(documents: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.995) -> DataFrame:
+def near_texts(documents: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.997) -> DataFrame:
     """Find the near copies of every document (doc_id, text): one row for each.
 
     * ``copy_of``: smallest doc_id with the same set of shingles;
@@ -176,12 +230,14 @@ def near_texts(documents: DataFrame, similarity: float = 0.8, words: int = 5, re
     out. Other columns are ignored.
     """
     documents = documents.where("doc_id is not null")
-    signed = groups.stored(signatures(documents, words, prefix_length(similarity, recall)).dropDuplicates(["id"]), "signatures")
-    classes = signed.groupBy("class").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"))
-    copies = groups.stored(signed.select("class", "id").join(classes.withColumnRenamed("id", "copy_of"), "class").drop("class"), "copies")
-    firsts = copies.where("id = copy_of")
-    candidates = groups.stored(candidate_groups(signed.join(firsts.select("id"), "id"), similarity), "candidates")
-    blocks = groups.in_blocks(candidates, ["component"], 256).join(firsts.select("id", "weight"), "id")
+    signed = groups.stored(signatures(documents, words).dropDuplicates(["id"]), "signatures")
+    copies = groups.with_least(signed.select("class", "id"), "class", "id").select("id", F.col("low").alias("copy_of"), F.col("n").alias("weight"))
+    copies = groups.stored(copies, "copies")
+    firsts = copies.where("id = copy_of").join(signed.select("id", "size", "signature"), "id")
+    firsts = groups.stored(firsts.select("id", "weight", "size", "signature"), "firsts")
+    candidates = groups.stored(candidate_groups(with_prefixes(firsts, similarity, recall), similarity), "candidates")
+    sized = candidates.join(firsts.select("id", "weight", "size"), "id")
+    blocks = groups.in_blocks(sized.select("id", "component", "size"), ["component"], BLOCK, "size", SHINGLES).join(sized.select("id", "weight"), "id")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     links = groups.stored(groups.compare(blocks.join(texts, "id"), overlaps(similarity, words)), "links")
     groups_found = groups.components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))

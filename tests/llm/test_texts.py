@@ -60,6 +60,36 @@ def test_chance_meetings_do_not_join_groups(spark):
     assert {(r["id"], r["component"]) for r in near_text.candidate_groups(signed, 0.8).collect()} == {(0, 0), (1, 0), (2, 2), (3, 2)}
 
 
+def test_meetings_in_the_sorted_labels(spark):
+    trees, longest = near_text.TREES, near_text.LONGEST
+    signed = np.random.default_rng(3).integers(0, 2, (90, trees * longest), dtype=np.uint8)
+    signed[40:60] = signed[7]  # equal labels, which several tasks may hold
+    found = near_text.count_meetings(spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(signed)], "id long, signature binary"))
+    labels = signed.reshape(90, trees, longest)
+    for tree in (0, 5, trees - 1):
+        assert [90 - len({x[tree, :n].tobytes() for x in labels}) for n in range(longest + 1)] == found[tree].tolist()
+
+
+def test_prefixes_are_shortened_where_few_meet():
+    meetings = np.zeros((24, 11), np.int64)
+    even = near_text.prefix_lengths(meetings, 0.8, 0.997)
+    assert max(even) - min(even) <= 1
+    meetings[0] = np.arange(11)[::-1] * 1000  # one tree has a common prefix
+    for lengths in (even, near_text.prefix_lengths(meetings, 0.8, 0.997)):
+        assert 1 - np.prod([1 - 0.8**n for n in lengths]) >= 0.997
+    assert lengths[0] == 10 and max(lengths[1:]) < 8
+    assert set(near_text.prefix_lengths(meetings, 0.1, 0.9999)) == {1}
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "BLOCK", 4)
+    monkeypatch.setattr(near_text, "SHINGLES", 200)
+    base = words(80)
+    texts = [" ".join([*base, str(i)]) for i in range(30)] + [" ".join(base)] * 5
+    found = near_text.near_texts(docs(spark, texts)).collect()
+    assert len(found) == 35 and {(r["n_links"], r["group_id"]) for r in found} == {(34, 0)}
+
+
 def test_leaks_with_edits_are_found_and_others_are_not(spark):
     items = [" ".join(words(40)) for _ in range(5)]
     inside = lambda text: " ".join(words(50)) + " " + text + " " + " ".join(words(50))
