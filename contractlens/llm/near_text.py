@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from contractlens.llm import groups, tokens
 
-TREES, LONGEST = 24, 10  # trees of the forest, and minima in a label
+TREES, LONGEST = 24, 8  # trees of the forest, and minima in a label
 BLOCK, SHINGLES = 1024, 1 << 20  # most texts, and about the most shingles, in a block that is compared at once
+WIDTH = 512  # shingles hashed at once, few enough for the cache
 NOISE = 0.15  # how far the similarity of two signatures may be off, about four standard deviations
 
 
@@ -105,6 +106,7 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
     shifts = np.random.default_rng(6).integers(0, 2**32, minima, dtype=np.uint32)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = np.empty(minima * WIDTH, np.uint32)
         for batch in batches:
             for part in tokens.batches_of(batch, "text"):
                 sets, rows = _sets(part["text"], words)
@@ -112,12 +114,13 @@ def signatures(documents: DataFrame, words: int = 5) -> DataFrame:
                 low = np.empty((len(full), minima), np.uint32)
                 short = (sets >> np.uint64(16)).astype(np.uint32)
                 for i, row in enumerate(full):
-                    best = None
-                    for at in range(rows[row], rows[row + 1], 4096):
-                        h = short[at : min(at + 4096, rows[row + 1])]
-                        least = (factors[:, None] * h[None, :] + shifts[:, None]).min(axis=1)
-                        best = least if best is None else np.minimum(best, least)
-                    low[i] = best
+                    low[i] = np.iinfo(np.uint32).max
+                    for at in range(rows[row], rows[row + 1], WIDTH):
+                        h = short[at : min(at + WIDTH, rows[row + 1])]
+                        hashed = room[: minima * len(h)].reshape(minima, len(h))
+                        np.multiply(factors[:, None], h, out=hashed)
+                        np.add(hashed, shifts[:, None], out=hashed)
+                        np.minimum(low[i], hashed.min(axis=1), out=low[i])
                 digest = np.add.reduceat(tokens.mixed(sets), rows[:-1][full]) if len(full) else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
