@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from contractlens.operators import knn, search
-from contractlens.operators.knn import knn_join
+from contractlens.operators.knn import knn_join, nearest
 from contractlens.plans.search import search_one_query
 
 META = "struct<contract_id:string,agency_name:string,estimated_value:double,risk_level:string>"
@@ -111,3 +111,17 @@ def test_self_exclusion(spark):
                    exclude_self=True).collect()
     assert all(r["chunk_id"] != r["nid"] for r in got)
     assert len(got) == 12
+
+
+def test_only_the_best_of_a_block_leave_it_whatever_their_order():
+    rng = np.random.default_rng(3)
+    items = rng.normal(size=(5000, 8)).astype(np.float32)
+    items[100:4000] = items[50]  # many copies tie, and the first ids win
+    requests = np.concatenate([items[50:51], rng.normal(size=(600, 8)).astype(np.float32)])
+    ks = np.full(len(requests), 5, np.int32)
+    rows, found, scores = nearest(requests, ks, items)
+    assert np.bincount(rows).tolist() == [5] * len(requests)
+    for row in (0, 1, 300, 600):
+        exact = ((requests[row].astype(float) - items) ** 2).sum(axis=1)
+        assert found[rows == row].tolist() == np.lexsort((np.arange(5000), exact.round(6)))[:5].tolist()
+        assert np.allclose(scores[rows == row], np.sort(exact)[:5])
