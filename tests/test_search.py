@@ -125,3 +125,10 @@ def test_only_the_best_of_a_block_leave_it_whatever_their_order():
         exact = ((requests[row].astype(float) - items) ** 2).sum(axis=1)
         assert found[rows == row].tolist() == np.lexsort((np.arange(5000), exact.round(6)))[:5].tolist()
         assert np.allclose(scores[rows == row], np.sort(exact)[:5])
+
+
+def test_comparing_a_large_collection_with_itself_copies_each_vector_few_times():
+    for cores in (8, 12):
+        requests, items = knn._blocks(1_800_000, 1_800_000, 8, 8, 4 * cores)
+        assert requests == items == 8
+    assert knn._blocks(200, 4_000_000, 1, 16, 48)[0] == 1  # few requests: no item is copied
