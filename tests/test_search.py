@@ -132,3 +132,14 @@ def test_comparing_a_large_collection_with_itself_copies_each_vector_few_times()
         requests, items = knn._blocks(1_800_000, 1_800_000, 8, 8, 4 * cores)
         assert requests == items == 8
     assert knn._blocks(200, 4_000_000, 1, 16, 48)[0] == 1  # few requests: no item is copied
+
+
+def test_only_the_best_groups_of_a_block_leave_it():
+    rng = np.random.default_rng(4)
+    items, requests = rng.normal(size=(3000, 8)).astype(np.float32), rng.normal(size=(40, 8)).astype(np.float32)
+    groups = rng.integers(0, 200, 3000)
+    rows, found, _ = nearest(requests, np.full(40, 3, np.int32), items, groups)
+    for row, request in enumerate(requests):
+        exact = ((request.astype(float) - items) ** 2).sum(axis=1)
+        best = sorted((exact[groups == g].min().round(6), g) for g in range(200))[:3]
+        assert groups[found[rows == row]].tolist() == [g for _, g in best]
