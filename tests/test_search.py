@@ -127,6 +127,10 @@ def test_only_the_best_of_a_block_leave_it_whatever_their_order():
         assert np.allclose(scores[rows == row], np.sort(exact)[:5])
 
 
+def test_estimates_at_once_fit_a_cores_own_cache():
+    assert knn._REQUESTS * knn._ITEMS * 4 <= 1 << 20
+
+
 def test_comparing_a_large_collection_with_itself_copies_each_vector_few_times():
     for cores in (8, 12):
         requests, items = knn._blocks(1_800_000, 1_800_000, 8, 8, 4 * cores)
